@@ -1,0 +1,6 @@
+SELECT q.request_id, lower(s.st_name) AS state, TRY_CAST(sum(r.total) AS INTEGER) AS total
+FROM report_requests q JOIN name_codes n ON n.nm_label = q.nm_label
+JOIN registry_facts r ON r.nm_code = n.nm_code AND r.sex_code = q.sex_code
+JOIN {{STATES_S}} ON r.st_abbr = s.st_abbr
+WHERE q.report = 'count_by_state' AND r.st_abbr <> 'DC'
+GROUP BY q.request_id, s.st_name

@@ -1,0 +1,5 @@
+SELECT q.request_id, r.yob, r.sex_code AS sex, TRY_CAST(sum(r.total) AS INTEGER) AS total
+FROM report_requests q JOIN name_codes n ON n.nm_label = q.nm_label
+JOIN registry_facts r ON r.nm_code = n.nm_code
+WHERE q.report = 'trend' AND r.yob >= coalesce(q.min_year, 1880)
+GROUP BY q.request_id, r.yob, r.sex_code

@@ -1,0 +1,3 @@
+WITH {{CLASSIFIED}}
+SELECT s.member, s.line_no, c.nm_code, s.sex_code, s.yob, s.st_abbr, s.total
+FROM sta s JOIN codes c ON c.nm_label = s.nm_label

@@ -1,0 +1,2 @@
+SELECT r.nm_code, r.sex_code, r.yob, r.st_abbr, r.total, n.nm_label
+FROM registry_facts r JOIN name_codes n ON r.nm_code = n.nm_code

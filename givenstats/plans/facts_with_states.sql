@@ -1,0 +1,2 @@
+SELECT r.nm_code, r.sex_code, r.yob, r.st_abbr, r.total, s.st_name
+FROM registry_facts r JOIN {{STATES_S}} ON r.st_abbr = s.st_abbr

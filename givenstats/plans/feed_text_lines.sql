@@ -1,0 +1 @@
+SELECT DISTINCT archive, member, line_no, line FROM feed_lines WHERE NOT ends_with(member, '.pdf')

@@ -1,0 +1,3 @@
+WITH reg AS (SELECT region, count(DISTINCT group_id) AS polygons, count(*) AS vertices FROM map_vertices GROUP BY region)
+SELECT s.st_abbr, reg.region, coalesce(reg.polygons, 0) AS polygons, coalesce(reg.vertices, 0) AS vertices
+FROM {{STATES_S}} FULL OUTER JOIN reg ON lower(s.st_name) = reg.region

@@ -1,0 +1,2 @@
+SELECT n.nm_label, r.yob, r.sex_code, CAST(sum(r.total) AS BIGINT) AS total
+FROM registry_facts r JOIN name_codes n ON r.nm_code = n.nm_code WHERE r.yob >= 1880 GROUP BY n.nm_label, r.yob, r.sex_code

@@ -1,0 +1,9 @@
+WITH {{CLASSIFIED}}
+SELECT CASE WHEN s.state_sum IS NULL THEN 'national_only' WHEN n.total > s.state_sum THEN 'partial'
+            WHEN n.total = s.state_sum THEN 'equal' ELSE 'states_exceed' END AS outcome,
+       n.nm_label, n.sex_code, n.yob, n.member, n.line_no, n.total AS national,
+       CAST(s.state_sum AS BIGINT) AS state_sum, CAST(n.total - coalesce(s.state_sum, 0) AS BIGINT) AS residual
+FROM nat n LEFT JOIN sums s ON n.nm_label = s.nm_label AND n.sex_code = s.sex_code AND n.yob = s.yob
+UNION ALL
+SELECT 'state_only', s.nm_label, s.sex_code, s.yob, NULL, NULL, NULL, CAST(s.state_sum AS BIGINT), NULL
+FROM sums s WHERE NOT EXISTS (SELECT 1 FROM nat n WHERE n.nm_label = s.nm_label AND n.sex_code = s.sex_code AND n.yob = s.yob)

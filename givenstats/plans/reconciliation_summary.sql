@@ -1,0 +1,12 @@
+WITH {{CLASSIFIED}}
+, report AS (
+SELECT CASE WHEN s.state_sum IS NULL THEN 'national_only' WHEN n.total > s.state_sum THEN 'partial'
+            WHEN n.total = s.state_sum THEN 'equal' ELSE 'states_exceed' END AS outcome,
+       n.total AS national, s.state_sum, n.total - coalesce(s.state_sum, 0) AS residual
+FROM nat n LEFT JOIN sums s ON n.nm_label = s.nm_label AND n.sex_code = s.sex_code AND n.yob = s.yob
+UNION ALL
+SELECT 'state_only', NULL, s.state_sum, NULL
+FROM sums s WHERE NOT EXISTS (SELECT 1 FROM nat n WHERE n.nm_label = s.nm_label AND n.sex_code = s.sex_code AND n.yob = s.yob))
+SELECT outcome, count(*) AS n_rows, CAST(sum(national) AS BIGINT) AS national, CAST(sum(state_sum) AS BIGINT) AS state_sum,
+       CAST(coalesce(sum(CASE WHEN residual > 0 THEN residual END), 0) AS BIGINT) AS residual
+FROM report GROUP BY outcome

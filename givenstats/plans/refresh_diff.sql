@@ -1,0 +1,12 @@
+WITH {{CLASSIFIED}}
+, old AS (
+  SELECT n.nm_label, r.sex_code, CAST(r.yob AS INTEGER) AS yob, r.st_abbr, CAST(sum(r.total) AS BIGINT) AS old_total
+  FROM registry_facts r JOIN name_codes n ON r.nm_code = n.nm_code GROUP BY ALL),
+new AS (
+  SELECT nm_label, sex_code, CAST(yob AS INTEGER) AS yob, st_abbr, CAST(sum(total) AS BIGINT) AS new_total FROM built GROUP BY ALL)
+SELECT coalesce(o.nm_label, n.nm_label) AS nm_label, coalesce(o.sex_code, n.sex_code) AS sex_code,
+       coalesce(o.yob, n.yob) AS yob, coalesce(o.st_abbr, n.st_abbr) AS st_abbr, o.old_total, n.new_total
+FROM old o FULL OUTER JOIN new n
+  ON o.nm_label IS NOT DISTINCT FROM n.nm_label AND o.sex_code IS NOT DISTINCT FROM n.sex_code
+ AND o.yob IS NOT DISTINCT FROM n.yob AND o.st_abbr IS NOT DISTINCT FROM n.st_abbr
+WHERE o.old_total IS DISTINCT FROM n.new_total

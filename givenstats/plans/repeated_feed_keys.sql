@@ -1,0 +1,5 @@
+WITH {{CLASSIFIED}}
+SELECT 'national' AS feed, CAST(NULL AS VARCHAR) AS st_abbr, nm_label, sex_code, yob, count(*) AS lines
+FROM nat GROUP BY nm_label, sex_code, yob HAVING count(*) >= 2
+UNION ALL
+SELECT 'state', st_abbr, nm_label, sex_code, yob, count(*) FROM sta GROUP BY st_abbr, nm_label, sex_code, yob HAVING count(*) >= 2

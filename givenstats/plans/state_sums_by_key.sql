@@ -1,0 +1,2 @@
+WITH {{CLASSIFIED}}
+SELECT nm_label, sex_code, yob, CAST(state_sum AS BIGINT) AS state_sum, lines FROM sums

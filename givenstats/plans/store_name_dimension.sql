@@ -1,0 +1 @@
+SELECT nm_code, nm_label FROM name_codes

@@ -1,0 +1,5 @@
+SELECT yob, sex_code, CAST(sum(total) AS BIGINT) AS total,
+  CAST(coalesce(sum(total) FILTER (WHERE st_abbr IS NULL), 0) AS BIGINT) AS unattributed,
+  CASE WHEN sum(total) IS NULL OR sum(total) = 0 THEN NULL
+       ELSE CAST(coalesce(sum(total) FILTER (WHERE st_abbr IS NULL), 0) AS DOUBLE) / CAST(sum(total) AS DOUBLE) END AS share
+FROM registry_facts GROUP BY yob, sex_code

@@ -1,0 +1,2 @@
+SELECT r.yob, r.sex_code, CAST(sum(r.total) AS BIGINT) AS total
+FROM registry_facts r JOIN name_codes n ON r.nm_code = n.nm_code GROUP BY r.yob, r.sex_code

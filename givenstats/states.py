@@ -90,7 +90,7 @@ def state_code_at(index_col) -> "F.Column":
     return F.get(codes, index_col)
 
 
-def states_values_sql() -> str:
+def states_values_sql(alias: str = "states") -> str:
     """The state dimension as a SQL ``VALUES`` list, for SQL written against it."""
     rows = ", ".join(f"('{code}', '{name}')" for code, name in STATES)
-    return f"(VALUES {rows}) AS states(st_abbr, st_name)"
+    return f"(VALUES {rows}) AS {alias}(st_abbr, st_name)"
