@@ -1,6 +1,6 @@
-SELECT member, any_value(archive) AS archive,
+SELECT member, max(archive) AS archive,
   CASE WHEN ends_with(member, '.pdf') THEN 'skip' WHEN starts_with(member, 'yob') THEN 'national' ELSE 'state' END AS feed,
   CASE WHEN NOT ends_with(member, '.pdf') AND starts_with(member, 'yob')
        THEN CAST(NULLIF(regexp_extract(member, '^.+([0-9]{4}).+$', 1), '') AS SMALLINT) END AS yob,
-  count(DISTINCT line_no) AS lines, any_value(received_at) AS received_at
+  count(DISTINCT line_no) AS lines, max(received_at) AS received_at
 FROM feed_lines GROUP BY member

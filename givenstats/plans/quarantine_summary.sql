@@ -1,4 +1,4 @@
 WITH {{CLASSIFIED}}
 SELECT member, reason, count(*) AS lines, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
-       any_value(received_at) AS received_at
+       max(received_at) AS received_at
 FROM classified WHERE reason IS NOT NULL GROUP BY member, reason

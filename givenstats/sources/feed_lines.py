@@ -67,9 +67,9 @@ def member_manifest(lines: DataFrame) -> DataFrame:
     return (
         per_line.groupBy("member")
         .agg(
-            F.any_value("archive").alias("archive"),
+            F.max("archive").alias("archive"),
             F.count(F.lit(1)).alias("lines"),
-            F.any_value("received_at").alias("received_at"),
+            F.max("received_at").alias("received_at"),
         )
         .select(
             "member",
@@ -189,6 +189,6 @@ def quarantine_summary(classified: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),
-            F.any_value("received_at").alias("received_at"),
+            F.max("received_at").alias("received_at"),
         )
     )
