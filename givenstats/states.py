@@ -78,10 +78,11 @@ STATES_SCHEMA = T.StructType(
 def states_dimension(spark: SparkSession) -> DataFrame:
     """The 51-row state dimension as a DataFrame (st_abbr, st_name).
 
-    It is a local relation of fixed size, so joining it with ``F.broadcast``
-    is always safe, whatever the size of the fact side.
+    It is a local relation of fixed size built in the JVM from a ``VALUES``
+    list, so joining it with ``F.broadcast`` is always safe, whatever the size
+    of the fact side, and its plans involve no Python.
     """
-    return spark.createDataFrame(list(STATES), STATES_SCHEMA)
+    return spark.sql(f"SELECT st_abbr, st_name FROM {states_values_sql('states')}")
 
 
 def state_code_at(index_col) -> "F.Column":
