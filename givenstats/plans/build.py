@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from givenstats.operators.dimensions import BROADCAST_MAX_ROWS, assign_name_codes, encode_names
 from givenstats.operators.reconcile import KEY, reconcile_residuals
-from givenstats.sources.feed_lines import classify_feed_lines, quarantined, valid_national, valid_state
+from givenstats.scratch import fresh_dir
+from givenstats.sources.feed_lines import (
+    classify_feed_lines,
+    quarantined,
+    stage_classified,
+    valid_national,
+    valid_state,
+)
 from givenstats.states import states_dimension
 
 FACT_COLUMNS = ("nm_code", "sex_code", "yob", "st_abbr", "total")
@@ -60,14 +67,13 @@ def star_schema(national: DataFrame, state: DataFrame, max_broadcast_rows: int =
 def build_star_schema(lines: DataFrame, stage_dir: str | None = None) -> StarSchema:
     """Builds the star schema from raw feed lines, setting invalid lines aside.
 
-    With ``stage_dir`` the parsed and de-duplicated lines are written there
-    once and every later step reads that compact table, so the raw feed is
-    scanned and shuffled a single time however many outputs follow.
+    The parsed and de-duplicated lines are first written to ``stage_dir`` (by
+    default a new folder in the shared checkpoint folder) and every later step
+    reads that compact table, so the raw feed is scanned and shuffled a single
+    time however many outputs follow.
     """
-    classified = classify_feed_lines(lines)
-    if stage_dir is not None:
-        classified.write.mode("overwrite").partitionBy("feed").parquet(stage_dir)
-        classified = lines.sparkSession.read.parquet(stage_dir)
+    spark = lines.sparkSession
+    classified = stage_classified(classify_feed_lines(lines), stage_dir or fresh_dir(spark, "staged-lines"))
     schema = star_schema(valid_national(classified), valid_state(classified))
     schema.quarantine = quarantined(classified)
     return schema
@@ -75,7 +81,7 @@ def build_star_schema(lines: DataFrame, stage_dir: str | None = None) -> StarSch
 
 def encode_state_rows(lines: DataFrame) -> DataFrame:
     """Each loadable state line with its name replaced by the dictionary code."""
-    classified = classify_feed_lines(lines)
+    classified = stage_classified(classify_feed_lines(lines), fresh_dir(lines.sparkSession, "staged-lines"))
     national, state = valid_national(classified), valid_state(classified)
     names = assign_name_codes(national, state)
     return encode_names(state, names).select(

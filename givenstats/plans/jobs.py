@@ -48,7 +48,8 @@ def _lines(spark, data_dir):
 
 
 def _valid_feeds(spark, data_dir):
-    classified = FL.classify_feed_lines(_lines(spark, data_dir))
+    """Loadable national and state lines, parsed once into a staged table both read."""
+    classified = FL.stage_classified(FL.classify_feed_lines(_lines(spark, data_dir)), fresh_dir(spark, "staged-lines"))
     return FL.valid_national(classified), FL.valid_state(classified)
 
 

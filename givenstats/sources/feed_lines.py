@@ -82,6 +82,30 @@ def member_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
+def feed_filter(feeds: Sequence[str]):
+    """A predicate selecting the members of the given feeds, in a form Parquet can push down."""
+    member = F.col("member")
+    not_doc = ~member.endswith(".pdf")
+    national = member.startswith("yob") & not_doc
+    state = ~member.startswith("yob") & not_doc
+    wanted = {NATIONAL: national, STATE: state}
+    predicate = None
+    for feed in feeds:
+        predicate = wanted[feed] if predicate is None else predicate | wanted[feed]
+    return predicate
+
+
+def stage_classified(classified: DataFrame, folder: str) -> DataFrame:
+    """Writes classified lines once, partitioned by feed, and returns the stored table.
+
+    Every consumer of the lines (dictionary, state rows, state sums, residuals,
+    quarantine) then reads this compact table instead of re-parsing and
+    re-shuffling the raw feed.
+    """
+    classified.write.mode("overwrite").partitionBy("feed").parquet(folder)
+    return classified.sparkSession.read.parquet(folder)
+
+
 def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STATE)) -> DataFrame:
     """Parses and checks every non-blank line of the chosen feeds, once per line.
 
@@ -94,7 +118,7 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
     feed = classify_member("member")
     text = strip_carriage_return("line")
     staged = (
-        lines.where(feed.isin(*feeds))
+        lines.where(feed_filter(feeds))
         .select("member", "line_no", "line", "received_at", feed.alias("feed"), text.alias("_text"))
         .where(F.col("_text") != "")
     )
@@ -144,9 +168,10 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
         "reason",
         F.when(~ok, F.col("line")).alias("line"),
     )
-    # Copies share member and line number; feed is a function of member, so keeping
-    # it in the key changes nothing but lets later feed filters pass below the shuffle.
-    return typed.dropDuplicates(["member", "line_no", "feed"])
+    # Rows sharing a member and line number are whole copies of one line, so a
+    # hash distinct over the compact typed row removes them: it keeps one row per
+    # line and, unlike first() over strings, needs no sort.
+    return typed.distinct()
 
 
 def valid_national(classified: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from givenstats.operators.constraints import assert_valid
+from givenstats.scratch import path_exists
 
 TABLES = ("names", "states", "registries")
 
@@ -44,17 +45,10 @@ def _version_dir(root: str, version: str) -> str:
     return f"{root}/versions/{version}"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version, or None for a warehouse never published."""
     log = f"{root}/commits"
-    if not _path_exists(spark, log):
+    if not path_exists(spark, log):
         return None
     row = spark.read.schema(_COMMIT_SCHEMA).parquet(log).agg(F.max("version").alias("v")).first()
     return row["v"] if row else None

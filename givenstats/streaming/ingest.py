@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from givenstats.plans.build import star_schema
+from givenstats.scratch import path_exists
 from givenstats.sources import warehouse
 from givenstats.sources.feed_lines import classify_feed_lines, quarantined, valid_national, valid_state
 
@@ -61,12 +62,9 @@ class FeedIngest:
         return f"{self.root}/checkpoint"
 
     def _stored_lines(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.lines_path)
-        except Exception as err:  # no batch stored yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+        if not path_exists(spark, self.lines_path):
+            return None
+        return spark.read.parquet(self.lines_path)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stores the batch's new lines, then republishes the star schema."""
