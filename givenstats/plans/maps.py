@@ -7,7 +7,7 @@ one row per state, so it is broadcast to the vertices.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from givenstats.functions.expressions import region_key
@@ -27,16 +27,22 @@ def rescale_fill(value: Column, lo: Column, hi: Column) -> Column:
 def attach_regions(metric: DataFrame, vertices: DataFrame, value: str) -> DataFrame:
     """Every vertex with its state's metric (NULL where none) and the fill scale.
 
-    The scale's bounds are fitted over the output rows only, so states absent
-    from the map do not move them. They come from a scalar subquery over the
-    joined rows, which Spark evaluates once and inlines.
+    The scale's bounds are fitted over the states the map draws, so states
+    absent from it do not move them. The metric has at most one row per state
+    (51), so the bounds are a window over those few rows, and the scaled metric
+    is broadcast to the vertices; the metric's own plan runs once.
     """
-    joined = vertices.select(F.col("region").alias("state"), *VERTEX_COLUMNS).join(
-        F.broadcast(metric.select("state", value)), "state", "left"
+    drawn = vertices.select(F.col("region").alias("state")).distinct()
+    on_map = metric.select("state", value).join(drawn, "state", "left_semi")
+    everything = Window.partitionBy()
+    scaled = on_map.select(
+        "state",
+        value,
+        rescale_fill(F.col(value), F.min(value).over(everything), F.max(value).over(everything)).alias("fill"),
     )
-    lo = joined.select(F.min(value)).scalar()
-    hi = joined.select(F.max(value)).scalar()
-    return joined.select("state", *VERTEX_COLUMNS, value, rescale_fill(F.col(value), lo, hi).alias("fill"))
+    return vertices.select(F.col("region").alias("state"), *VERTEX_COLUMNS).join(
+        F.broadcast(scaled), "state", "left"
+    ).select("state", *VERTEX_COLUMNS, value, "fill")
 
 
 def map_state_coverage(vertices: DataFrame, states: DataFrame) -> DataFrame:

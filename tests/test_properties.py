@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fixture import GOLDEN_FILES, feed_lines
 from givenstats.operators.dimensions import dense_codes
+from givenstats.operators.reconcile import reconcile_residuals
 from givenstats.plans import reports
 from givenstats.plans.build import build_star_schema, star_schema
 
@@ -44,7 +45,7 @@ def test_fact_total_per_key_is_the_larger_count(spark, national, state):
         has_rows = any((x[1], x[2], x[3]) == key for x in state) or n > s
         if has_rows:
             assert got[key] == max(n, s)
-    assert schema.registries.where("st_abbr IS NULL AND total <= 0").count() == 0
+    assert reconcile_residuals(nat, sta).where("total <= 0").count() == 0
 
 
 def test_shares_of_a_state_sum_to_one(spark):
