@@ -31,19 +31,19 @@ def csv_fields(line) -> Column:
 
     Commas separate fields; a field may be wrapped in double quotes, with
     doubled quotes standing for one. Lines without quotes, the usual case, take
-    a plain split; only quoted lines pay for the quote-aware pattern.
+    a plain split; only quoted lines pay for the quote-aware pattern and the
+    per-field unquoting.
     """
     line = _col(line)
     plain = F.split(line, ",", -1)
-    quoted = F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
-    fields = F.when(line.contains('"'), quoted).otherwise(plain)
-    return F.transform(
-        fields,
+    quoted = F.transform(
+        F.split(line, _COMMA_OUTSIDE_QUOTES, -1),
         lambda f: F.when(
             f.rlike('\\A".*"\\z'),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def digits_within(field, max_value: int) -> Column:

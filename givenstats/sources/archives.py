@@ -4,7 +4,7 @@ The archives are listed by Spark (``binaryFile`` with the content column
 pruned, so listing reads no bytes). One task per archive reads only its
 central directory to list the members; the (archive, member) pairs are then
 spread over tasks, and each task streams one member line by line through
-random access to the archive. Lines therefore never pass through the driver
+random access to the archive. Lines therefore never pass through the Spark driver
 and no task holds a whole archive. A deflated member cannot be split, so one
 member is decompressed by one task; everything after that is repartitioned.
 Loose files are read the same way, as one member each.

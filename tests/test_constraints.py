@@ -57,8 +57,8 @@ def test_planted_violations(spark, built):
         ("nm_label", "A" * 21),
         ("yob", "40000"),
     ]
-    verdict = {r.rule: (r.violations, r.passed) for r in C.validate_warehouse(bad_names, bad_facts).collect()}
-    assert verdict == {
+    outcome = {r.rule: (r.violations, r.passed) for r in C.validate_warehouse(bad_names, bad_facts).collect()}
+    assert outcome == {
         "name_fk": (1, False),
         "state_fk": (1, False),
         "sex_domain": (1, False),
