@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givenstats.llm import chat, decontamination, quality, simhash, toxicity, vector_search
+from givenstats.llm import chat, decontamination, quality, simhash, substring_dedup, toxicity, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     model = toxicity.train_toxicity(documents, _table(spark, data_dir, "labels").filter(~_held_out()))
     return _scored(documents, model.score(documents["text"]), 0.3)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of fifty words or more that earlier documents hold."""
+    kept = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
