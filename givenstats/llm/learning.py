@@ -44,7 +44,8 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[list[bytes | None], np.nda
         model = fit([t for _, t, _ in rows], np.array([y for _, _, y in rows], np.int64))
         yield pa.record_batch({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first().model)
+    fitted = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else fit([], np.zeros(0, np.int64))
 
 
 def score_texts(text: Column, score: Callable[[list[bytes | None]], np.ndarray]) -> Column:

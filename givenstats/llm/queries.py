@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givenstats.llm import chat, decontamination, quality, simhash, substring_dedup, toxicity, vector_search
+from givenstats.llm import chat, decontamination, line_dedup, mixing, quality, simhash, substring_dedup, suffix_dedup, toxicity, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +17,16 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
+#: Shares of all words that the mixed corpus should have, by kind of text.
+DOMAIN_SHARES = {"good": 0.97, "poor": 0.01, "toxic": 0.02}
+
+
+def learnable_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from, with the kind of text they amount to."""
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when((F.col("quality") == 1) & (F.col("toxic") == 0), "good")
+    return _table(spark, data_dir, "labels").filter(~_held_out()).withColumn("domain", kind)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is verbatim benchmark text, and a digest of the items found in it."""
     documents, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
@@ -57,14 +67,14 @@ def _scored(documents: DataFrame, score: Column, least: float) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is a good text; learnt from the labels that are not held out."""
     documents = _table(spark, data_dir, "documents")
-    model = quality.train_quality(documents, _table(spark, data_dir, "labels").filter(~_held_out()))
+    model = quality.train_quality(documents, learnable_labels(spark, data_dir))
     return _scored(documents, model.score(documents["text"]), 0.7)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; learnt from the labels that are not held out."""
     documents = _table(spark, data_dir, "documents")
-    model = toxicity.train_toxicity(documents, _table(spark, data_dir, "labels").filter(~_held_out()))
+    model = toxicity.train_toxicity(documents, learnable_labels(spark, data_dir))
     return _scored(documents, model.score(documents["text"]), 0.3)
 
 
@@ -72,3 +82,19 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of fifty words or more that earlier documents hold."""
     kept = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that a document shares with an earlier one."""
+    return suffix_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def near_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that nearly repeats an earlier one, by document and number within it."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "line")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to repeat each document so that good, poor and toxic texts have their target shares."""
+    rates = mixing.mixing_rates(_table(spark, data_dir, "documents"), learnable_labels(spark, data_dir), DOMAIN_SHARES)
+    return rates.select("doc_id", "n_words", "posteriors", "rate", "copies")
