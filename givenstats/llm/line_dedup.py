@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from givenstats.llm.passages import texts_at, with_print
+from givenstats.llm.passages import Marks, place_key, text_print, with_print
 from givenstats.llm.words import SPACED, cut_words, mix, run_hashes, slices
 from givenstats.scratch import staged
 
@@ -106,7 +106,7 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, shingle: int, similarity
                 if not len(sets.shingles):
                     continue
                 owner, sizes = sets.owner, sets.sizes
-                whole = np.add.reduceat(mix(sets.shingles), sets.bounds[:-1])
+                whole = _set_hashes(sets)
                 order = np.lexsort((sets.shingles, counts[_bucket(sets.shingles)], owner))
                 place = np.arange(len(owner)) - np.repeat(sets.bounds[:-1], sizes)
                 length = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
@@ -116,7 +116,7 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, shingle: int, similarity
                 yield pa.record_batch(
                     {
                         "token": sets.shingles[order][chosen].view(np.int64),
-                        "set": whole[own].view(np.int64),
+                        "set": whole[own],
                         "size": sizes[own].astype(np.int32),
                         "place": place[chosen].astype(np.int32),
                         "doc_id": batch["doc_id"].take(rows),
@@ -129,23 +129,28 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, shingle: int, similarity
     return with_print(documents).filter("doc_id IS NOT NULL").mapInArrow(prefixes, schema)
 
 
-def _shingles_at(documents: DataFrame, firsts: DataFrame, shingle: int) -> DataFrame:
-    """``set`` and all its ``shingles``, read where the set occurs first."""
+def _set_hashes(sets: LineSets) -> np.ndarray:
+    return np.add.reduceat(mix(sets.shingles), sets.bounds[:-1]).view(np.int64) if len(sets.text) else np.zeros(0, np.int64)
+
+
+def _shingles_at(documents: DataFrame, wanted: Marks, shingle: int) -> DataFrame:
+    """``set`` and all its ``shingles`` for the lines at the wanted places."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            prints = batch["print"].to_numpy()
             for first, texts in slices(batch["text"]):
                 sets = line_sets(texts, shingle)
-                at = {(t, n): i for i, (t, n) in enumerate(zip(sets.text.tolist(), sets.number.tolist()))}
-                wanted = [(p["set"], at[t, p["line"]]) for t, places in enumerate(batch["places"].slice(first, len(texts)).to_pylist()) for p in places]
+                picked = np.flatnonzero(wanted.picks(place_key(prints[first + sets.text], sets.number)))
                 yield pa.record_batch(
                     {
-                        "set": pa.array([s for s, _ in wanted], pa.int64()),
-                        "shingles": pa.array([sets.shingles[sets.bounds[i] : sets.bounds[i + 1]].view(np.int64) for _, i in wanted], pa.list_(pa.int64())),
+                        "set": _set_hashes(sets)[picked],
+                        "shingles": pa.array([sets.shingles[sets.bounds[i] : sets.bounds[i + 1]].view(np.int64) for i in picked], pa.list_(pa.int64())),
                     }
                 )
 
-    return texts_at(documents, firsts, "set", "line").mapInArrow(read, "set bigint, shingles array<bigint>")
+    lines = with_print(documents).filter("doc_id IS NOT NULL").mapInArrow(read, "set bigint, shingles array<bigint>")
+    return lines.dropDuplicates(["set"])
 
 
 def _possible(similarity: float) -> Column:
@@ -177,7 +182,8 @@ def repeated_lines(documents: DataFrame, shingle: int = SHINGLE, similarity: flo
     groups = prefixes.withColumn("lines", F.expr("count(*) OVER (PARTITION BY token)")).filter("lines > 1").drop("lines")
     shared = staged(groups, "line-prefixes")
     firsts = staged(shared.groupBy("set", "size").agg(F.min(first).alias("first")), "first-lines")
-    shingles = staged(_shingles_at(documents, firsts.select("set", "first.*"), shingle), "line-shingles")
+    wanted = Marks.of(firsts.select(place_key(F.col("first.print"), F.col("first.line").cast("bigint")).alias("place")))
+    shingles = staged(_shingles_at(documents, wanted, shingle), "line-shingles")
     tokens = staged(shared.select("token", "set", "size", "place").distinct().join(firsts.select("set", "first"), "set"), "line-tokens")
 
     # Most repeats already match the first line with one of their shingles.
@@ -209,6 +215,6 @@ def remove_repeated_lines(documents: DataFrame, shingle: int = SHINGLE, similari
     A document that loses all its words goes. One that had none before stays.
     """
     repeats = repeated_lines(documents, shingle, similarity).groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_list("line").alias("_lines"))
-    joined = documents.join(repeats, (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_print")), "left")
+    joined = documents.join(repeats, (documents["doc_id"] == F.col("_id")) & (text_print(documents) == F.col("_print")), "left")
     kept = joined.withColumn("text", F.arrow_udf(_kept_lines, "string")(documents["text"], "_lines"))
     return kept.filter(F.col("_lines").isNull() | F.col("text").rlike(r"\S")).select(documents.columns)

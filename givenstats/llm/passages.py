@@ -7,13 +7,17 @@ share can be found through a small part of all positions.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from givenstats.llm.words import Words, run_hashes, windows
 
 SEED_WORDS = 8
+#: Bits of a bitmap of places; 16 MB.
+MARKS = 1 << 27
 
 
 def lowest_seeds(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,17 +36,48 @@ def lowest_seeds(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def in_several_documents(places: DataFrame, key: str) -> DataFrame:
-    """The rows of ``places`` whose ``key`` occurs in at least two documents."""
+    """The values of ``key`` that occur in at least two documents."""
     spread = places.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return places.join(spread.filter("first < last").select(key), key)
+    return spread.filter("first < last").select(key)
+
+
+def text_print(documents: DataFrame) -> Column:
+    """32 bits that tell apart texts which share a ``doc_id``."""
+    return F.shiftrightunsigned(F.xxhash64(documents["doc_id"], documents["text"]), 32)
 
 
 def with_print(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``print`` and ``text``; the print tells apart texts that share a ``doc_id``."""
-    return documents.select("doc_id", F.xxhash64("text").alias("print"), "text")
+    """``doc_id``, ``print`` and ``text``."""
+    return documents.select("doc_id", text_print(documents).alias("print"), "text")
+
+
+@dataclass
+class Marks:
+    """A bitmap of fixed size that lets tasks pick out wanted places while they read all texts.
+
+    It needs no shuffle of the texts. Places that share a bit with a wanted one are picked
+    too, so what is made of the places must not depend on which were wanted.
+    """
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Marks:
+        """Marks for the integers in the only column of ``keys``."""
+        bit = F.pmod(F.col(keys.columns[0]), F.lit(MARKS))
+        words = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+        # At most MARKS / 64 rows, whatever the number of keys.
+        found = words.agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("bits")).toArrow()
+        bits = np.zeros(MARKS // 64, np.int64)
+        bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+        return cls(bits.view(np.uint8))
+
+    def picks(self, keys: np.ndarray) -> np.ndarray:
+        """For each integer, whether its bit is set."""
+        bit = keys.astype(np.int64) % MARKS
+        return (self.bits[bit >> 3] >> (bit & 7)) & 1 == 1
 
 
-def texts_at(documents: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
-    """Each text that has places, with these as an array ``places`` of ``columns``."""
-    wanted = places.groupBy("doc_id", "print").agg(F.collect_list(F.struct(*columns)).alias("places"))
-    return with_print(documents).join(wanted, ["doc_id", "print"])
+def place_key(text_print: Column | np.ndarray, place: Column | np.ndarray) -> Column | np.ndarray:
+    """An integer for a place in a text, the same for columns and arrays."""
+    return text_print + place * 1_000_003

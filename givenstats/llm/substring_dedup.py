@@ -15,72 +15,80 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from givenstats.llm.passages import in_several_documents, lowest_seeds, texts_at, with_print
-from givenstats.llm.words import SPACED, cut_words, run_hashes, slices
+from givenstats.llm.passages import Marks, in_several_documents, lowest_seeds, place_key, with_print
+from givenstats.llm.words import SPACED, Words, cut_words, run_hashes, slices
 from givenstats.scratch import staged
 
 WINDOW = 50
 
 
+def _cut_paths(texts: list[bytes | None], window: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of texts, and for each path its first word, its number of edges and its seed."""
+    words = cut_words(texts, SPACED)
+    starts, seeds = lowest_seeds(words, window)
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (seeds[1:] != seeds[:-1])
+    heads = np.flatnonzero(new)
+    return words, starts[heads], np.diff(np.append(heads, len(starts))), seeds[heads]
+
+
 def _paths(documents: DataFrame, window: int) -> DataFrame:
     """A row for each path: its seed, a hash of its words, and where it is; ``edges`` start one after the other."""
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                words = cut_words(texts, SPACED)
-                starts, seeds = lowest_seeds(words, window)
-                new = np.ones(len(starts), bool)
-                new[1:] = (np.diff(starts) != 1) | (seeds[1:] != seeds[:-1])
-                heads = np.flatnonzero(new)
-                edges = np.diff(np.append(heads, len(starts)))
-                starts, owner = starts[heads], words.owner[starts[heads]]
+                words, starts, edges, seeds = _cut_paths(texts, window)
+                owner = words.owner[starts]
                 rows = pa.array(first + owner)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(rows),
                         "print": batch["print"].take(rows),
-                        "seed": seeds[heads].view(np.int64),
+                        "seed": seeds.view(np.int64),
                         "path": run_hashes(words.hashes, starts, starts + edges + window - 1).view(np.int64),
                         "start": (starts - words.bounds[owner]).astype(np.int64),
-                        "edges": edges.astype(np.int64),
                     }
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, print bigint, seed bigint, path bigint, start bigint, edges bigint"
+    schema = f"doc_id {kind}, print bigint, seed bigint, path bigint, start bigint"
     return with_print(documents).filter("doc_id IS NOT NULL").mapInArrow(paths, schema)
 
 
-def _digests(documents: DataFrame, places: DataFrame, window: int) -> DataFrame:
-    """For each path a digest of its words, and for one to take apart those of its edges."""
+def _digests(documents: DataFrame, whole: Marks, apart: Marks, window: int) -> DataFrame:
+    """Digests of the words of paths in ``whole``, and of each edge of paths in ``apart``."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"start": [], "edges": [], "digest": []}
-            rows = []
-            for row, (text, places) in enumerate(zip(batch["text"].cast(pa.binary()), batch["places"])):
-                words = text.as_py().split()
-                for place in places.as_py():
-                    start, edges = place["start"], place["edges"]
-                    spans = [(start, edges)] if not place["apart"] else [(start + i, 1) for i in range(edges)]
-                    for at, n in spans:
-                        out["start"].append(at)
-                        out["edges"].append(n)
-                        out["digest"].append(xxhash.xxh3_128_digest(b" ".join(words[at : at + n + window - 1])))
-                    rows += [row] * len(spans)
-                if len(rows) > 50_000:
-                    yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(rows)), "print": batch["print"].take(pa.array(rows)), **out})
-                    out, rows = {k: [] for k in out}, []
-            if rows:
-                yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(rows)), "print": batch["print"].take(pa.array(rows)), **out})
+            prints = batch["print"].to_numpy()
+            for first, texts in slices(batch["text"]):
+                words, starts, edges, _ = _cut_paths(texts, window)
+                owner = words.owner[starts]
+                keys = place_key(prints[first + owner], starts - words.bounds[owner])
+                one, many = whole.picks(keys), apart.picks(keys)
+                ones = np.repeat(starts[many] - np.cumsum(edges[many]) + edges[many], edges[many]) + np.arange(edges[many].sum())
+                starts = np.concatenate([starts[one], ones])
+                edges = np.concatenate([edges[one], np.ones(len(ones), np.int64)])
+                data, begin, end = words.data, words.starts[starts], words.ends[starts + edges + window - 2]
+                owner = words.owner[starts]
+                rows = pa.array(first + owner)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(rows),
+                        "print": batch["print"].take(rows),
+                        "start": (starts - words.bounds[owner]).astype(np.int64),
+                        "edges": edges.astype(np.int64),
+                        "digest": pa.array([xxhash.xxh3_128_digest(b" ".join(data[b:e].split())) for b, e in zip(begin, end)], pa.binary()),
+                    }
+                )
 
     schema = f"doc_id {kind}, print bigint, start bigint, edges bigint, digest binary"
-    return texts_at(documents, places, "start", "edges", "apart").mapInArrow(digests, schema)
+    return with_print(documents).filter("doc_id IS NOT NULL").mapInArrow(digests, schema)
 
 
 def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -89,16 +97,15 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     Earlier means a smaller ``doc_id``. Passages may overlap. Rows that share a ``doc_id``
     don't count as earlier than each other; rows without one take no part.
     """
-    paths = staged(in_several_documents(staged(_paths(documents, window), "paths"), "seed"), "shared-paths")
-    same = ["seed", "path", "edges"]
-    kept = paths.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    paths = staged(_paths(documents, window), "paths")
+    paths = staged(paths.join(in_several_documents(paths, "seed"), "seed"), "shared-paths")
+    kept = paths.groupBy("seed", "path").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     branching = kept.groupBy("seed").agg((F.count("*") > 1).alias("branches"))
-    found = paths.join(kept, same).join(branching, "seed")
-    whole = found.filter("first < last").withColumn("apart", F.lit(False))
-    apart = found.filter("branches AND doc_id = first").withColumn("apart", F.lit(True))
-    digests = staged(_digests(documents, whole.unionByName(apart), window), "path-digests")
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    repeated = digests.join(firsts, "digest").filter("doc_id > first")
+    found = paths.join(kept, ["seed", "path"]).join(branching, "seed").withColumn("place", place_key(F.col("print"), F.col("start")))
+    whole = Marks.of(found.filter("first < last").select("place"))
+    apart = Marks.of(found.filter("branches AND doc_id = first").select("place"))
+    digests = _digests(documents, whole, apart, window)
+    repeated = digests.withColumn("first", F.min("doc_id").over(Window.partitionBy("digest"))).filter("doc_id > first")
     return repeated.select("doc_id", "print", "start", (F.col("edges") + window - 1).alias("length"))
 
 

@@ -16,83 +16,77 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from givenstats.llm.passages import SEED_WORDS, in_several_documents, lowest_seeds, texts_at, with_print
-from givenstats.llm.words import SPACED, cut_words, run_hashes, slices
+from givenstats.llm.passages import SEED_WORDS, Marks, in_several_documents, lowest_seeds, with_print
+from givenstats.llm.words import SPACED, Words, cut_words, run_hashes, slices
 from givenstats.scratch import staged
 
 WINDOW = 50
 
 
-def _selected(documents: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``print``, ``seed`` and ``place`` of the selected positions."""
+def _select(texts: list[bytes | None], window: int) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of texts, the selected positions among them, and the seeds there."""
+    words = cut_words(texts, SPACED)
+    starts, lowest = lowest_seeds(words, window)
+    if not len(starts):
+        return words, starts, lowest
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (lowest[1:] != lowest[:-1])
+    starts, lowest = starts[new], lowest[new]
+    seeds = np.arange(len(words.hashes) - SEED_WORDS + 1)
+    seeds = run_hashes(words.hashes, seeds, seeds + SEED_WORDS)
+    places = np.unique(starts + (seeds[starts[:, None] + np.arange(window - SEED_WORDS + 1)] == lowest[:, None]).argmax(1))
+    return words, places, seeds[places]
+
+
+def _seeds(documents: DataFrame, window: int) -> DataFrame:
+    """``doc_id`` and ``seed`` of each selected position."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                words = cut_words(texts, SPACED)
-                starts, lowest = lowest_seeds(words, window)
-                new = np.ones(len(starts), bool)
-                new[1:] = (np.diff(starts) != 1) | (lowest[1:] != lowest[:-1])
-                starts, lowest = starts[new], lowest[new]
-                if not len(starts):
-                    continue
-                around = starts[:, None] + np.arange(window - SEED_WORDS + 1)
-                seeds = np.arange(len(words.hashes) - SEED_WORDS + 1)
-                seeds = run_hashes(words.hashes, seeds, seeds + SEED_WORDS)
-                places = np.unique(starts + (seeds[around] == lowest[:, None]).argmax(1))
-                owner = words.owner[places]
-                rows = pa.array(first + owner)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].take(rows),
-                        "print": batch["print"].take(rows),
-                        "seed": seeds[places].view(np.int64),
-                        "place": (places - words.bounds[owner]).astype(np.int64),
-                    }
-                )
+                words, places, seeds = _select(texts, window)
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(first + words.owner[places])), "seed": seeds.view(np.int64)})
 
-    texts = with_print(documents).filter("doc_id IS NOT NULL")
-    return texts.mapInArrow(select, f"doc_id {kind}, print bigint, seed bigint, place bigint")
+    return documents.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInArrow(seeds, f"doc_id {kind}, seed bigint")
 
 
 def _codes(codes: np.ndarray, at: np.ndarray, inside: np.ndarray) -> pa.Array:
     """Rows of 4-byte word codes as binary values that sort like them; 0 outside the text."""
+    if not len(at):
+        return pa.array([], pa.binary())
     rows = np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], 0).astype(">u4")
     return pa.array(rows.view(f"V{4 * rows.shape[1]}").ravel().tolist(), pa.binary())
 
 
-def _suffixes(documents: DataFrame, places: DataFrame, window: int) -> DataFrame:
-    """Each selected suffix with the ``window`` words that follow, and those before it from right to left."""
+def _suffixes(documents: DataFrame, shared: Marks, window: int) -> DataFrame:
+    """Each selected suffix with a shared seed: the ``window`` words that follow, and those before it from right to left."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                words = cut_words(texts, SPACED)
+                words, places, seeds = _select(texts, window)
                 codes = (words.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                chosen = batch["places"].slice(first, len(texts))
-                owner = np.repeat(np.arange(len(texts)), chosen.value_lengths().to_numpy(zero_copy_only=False))
-                seed, place = (x.to_numpy(zero_copy_only=False) for x in chosen.flatten().flatten())
-                for part in range(0, len(owner), 20_000):
-                    own, at = owner[part : part + 20_000], place[part : part + 20_000]
-                    at = at + words.bounds[own]
-                    right = at[:, None] + np.arange(window)
-                    left = at[:, None] - 1 - np.arange(window - SEED_WORDS)
-                    rows = pa.array(first + own)
-                    yield pa.record_batch(
-                        {
-                            "seed": seed[part : part + 20_000],
-                            "right": _codes(codes, right, right < words.bounds[own + 1][:, None]),
-                            "left": _codes(codes, left, left >= words.bounds[own][:, None]),
-                            "doc_id": batch["doc_id"].take(rows),
-                            "print": batch["print"].take(rows),
-                            "place": place[part : part + 20_000],
-                        }
-                    )
+                picked = shared.picks(seeds.view(np.int64))
+                places, seeds = places[picked], seeds[picked]
+                owner = words.owner[places]
+                right = places[:, None] + np.arange(window)
+                left = places[:, None] - 1 - np.arange(window - SEED_WORDS)
+                rows = pa.array(first + owner)
+                yield pa.record_batch(
+                    {
+                        "seed": seeds.view(np.int64),
+                        "right": _codes(codes, right, right < words.bounds[owner + 1][:, None]),
+                        "left": _codes(codes, left, left >= words.bounds[owner][:, None]),
+                        "doc_id": batch["doc_id"].take(rows),
+                        "print": batch["print"].take(rows),
+                        "place": (places - words.bounds[owner]).astype(np.int64),
+                    }
+                )
 
     schema = f"seed bigint, right binary, left binary, doc_id {kind}, print bigint, place bigint"
-    return texts_at(documents, places, "seed", "place").mapInArrow(cut, schema)
+    return with_print(documents).filter("doc_id IS NOT NULL").mapInArrow(cut, schema)
 
 
 def _common(rows: np.ndarray) -> np.ndarray:
@@ -142,8 +136,8 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     that chains of matching neighbours tie the passage to. Passages repeated only within a
     document, and rows without a ``doc_id``, don't count.
     """
-    places = in_several_documents(staged(_selected(documents, window), "suffixes"), "seed")
-    matches = staged(_neighbours(_suffixes(documents, places, window), window), "neighbours")
+    shared = Marks.of(in_several_documents(_seeds(documents, window), "seed"))
+    matches = staged(_neighbours(_suffixes(documents, shared, window), window), "neighbours")
     sources = matches.groupBy("run").agg(F.min("doc_id").alias("source"))
     later = matches.join(sources, "run").filter("doc_id > source").select("doc_id", "print", "start", "stop", "source").distinct()
     order = Window.partitionBy("doc_id", "print").orderBy("start", "stop", "source")
