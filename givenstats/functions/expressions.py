@@ -13,8 +13,8 @@ INT_MAX = 2147483647
 SHORT_MAX = 32767
 LABEL_MAX_CHARS = 20
 
-# Splits on commas that are outside double quotes (an even number of quotes follows).
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: quoted if a quote opens it and another ends it, else up to the next comma.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def _col(c) -> Column:
@@ -30,14 +30,14 @@ def csv_fields(line) -> Column:
     """Splits one header-less CSV line into an array of field strings.
 
     Commas separate fields; a field may be wrapped in double quotes, with
-    doubled quotes standing for one. Lines without quotes, the usual case, take
+    doubled quotes standing for one. A quote inside an unquoted field is text. Lines without quotes, the usual case, take
     a plain split; only quoted lines pay for the quote-aware pattern and the
     per-field unquoting.
     """
     line = _col(line)
     plain = F.split(line, ",", -1)
     quoted = F.transform(
-        F.split(line, _COMMA_OUTSIDE_QUOTES, -1),
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)),
         lambda f: F.when(
             f.rlike('\\A".*"\\z'),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),

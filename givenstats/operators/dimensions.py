@@ -79,11 +79,11 @@ def filter_name_sex(facts: DataFrame, names: DataFrame, name: str | None, sex: s
     """Fact rows of one name and sex, compared byte for byte, with the label attached.
 
     The name filter runs on the dictionary before the join, so only the codes
-    of that label meet the fact table.
+    of that label meet the fact table, which then need not be shuffled.
     """
     picked = names.select("nm_code", "nm_label")
     if name is not None:
-        picked = picked.where(F.col("nm_label") == F.lit(name))
+        picked = lookup_side(picked.where(F.col("nm_label") == F.lit(name)))
     rows = facts if sex is None else facts.where(F.col("sex_code") == F.lit(sex))
     return rows.join(picked, "nm_code", "inner").select(*facts.columns, "nm_label")
 

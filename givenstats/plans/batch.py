@@ -30,10 +30,6 @@ OUTPUT_COLUMNS = (
     ("nm_label", "string"),
     ("yob", "int"),
     ("sex", "string"),
-    ("group_id", "int"),
-    ("vertex_order", "int"),
-    ("long", "double"),
-    ("lat", "double"),
     ("total", "bigint"),
     ("prop", "double"),
     ("fill", "double"),
@@ -133,36 +129,20 @@ def trend_requests(requests: DataFrame, facts: DataFrame, names: DataFrame) -> D
 
 
 def _map_requests(metrics: DataFrame, reqs: DataFrame, states: DataFrame, vertices: DataFrame, value: str) -> DataFrame:
-    """Map tables for many requests: each request's metric on every vertex of the states the map draws.
+    """Map tables for many requests: each request's metric and fill for every region that the map draws.
 
-    Every request is expanded to the 51 states by a generator, not a join; the
-    metric is left-joined on (request, state) and the vertices equi-joined on
-    the region key. Fill bounds are fitted per request over states on the map.
+    A region that matches no state keeps its row, without values. The outlines are the
+    same for every request, so readers join them on the region when they draw.
     """
-    codes = F.array(*[F.lit(c) for c in STATE_CODES])
-    grid = reqs.select("request_id", "report", F.explode(codes).alias("st_abbr"))
-    grid = _with_state(grid, states)
-    on_map = vertices.select(F.col("region").alias("state")).distinct()
-    per_state = grid.join(metrics.select("request_id", "st_abbr", value), ["request_id", "st_abbr"], "left").join(
-        on_map, "state", "left_semi"
-    )
-    bounds = per_state.groupBy("request_id").agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    shaped = per_state.join(bounds, "request_id", "inner")
-    drawn = shaped.join(
-        vertices.select(F.col("region").alias("state"), "group_id", "vertex_order", "long", "lat"), "state", "inner"
-    )
-    return drawn.select(
-        "request_id",
-        "report",
-        "state",
-        "st_abbr",
-        "group_id",
-        "vertex_order",
-        "long",
-        "lat",
-        F.col(value),
-        rescale_fill(F.col(value), F.col("_lo"), F.col("_hi")).alias("fill"),
-    )
+    drawn = vertices.select(F.col("region").alias("state")).distinct()
+    codes = states.select(region_key("st_name").alias("state"), "st_abbr")
+    # A map has a few dozen regions, whatever the number of requests.
+    regions = [F.struct(F.lit(r.state).alias("state"), F.lit(r.st_abbr).alias("st_abbr")) for r in drawn.join(codes, "state", "left").collect()]
+    grid = reqs.select("request_id", "report", F.inline(F.array(*regions))) if regions else reqs.select("request_id", "report", F.lit("").alias("state"), F.lit("").alias("st_abbr")).limit(0)
+    per_region = grid.join(metrics.select("request_id", "st_abbr", value), ["request_id", "st_abbr"], "left")
+    bounds = per_region.groupBy("request_id").agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    fill = rescale_fill(F.col(value), F.col("_lo"), F.col("_hi")).alias("fill")
+    return per_region.join(bounds, "request_id", "inner").select("request_id", "report", "state", "st_abbr", value, fill)
 
 
 def _top_names(requests: DataFrame, facts: DataFrame, names: DataFrame, states: DataFrame) -> DataFrame:
@@ -173,10 +153,13 @@ def _top_names(requests: DataFrame, facts: DataFrame, names: DataFrame, states:
         return reqs.select("request_id", "report", F.lit(None).cast("int").alias("pos")).limit(0)
     sexes = reqs.select("sex_code").distinct()
     totals = state_name_totals(facts, names, states).join(sexes, "sex_code", "left_semi")
-    order = Window.partitionBy("sex_code").orderBy(
-        F.col("st_abbr").asc(), F.col("total").desc_nulls_last(), F.col("nm_label").asc_nulls_last()
-    )
-    ranked = totals.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= F.lit(int(max_k)))
+    # Names are ranked within their state; the states before it, 51 at most for a sex, shift the rank.
+    sizes = totals.groupBy("sex_code", "st_abbr").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("sex_code").orderBy("st_abbr")) - F.col("_n")
+    offsets = sizes.select("sex_code", "st_abbr", before.alias("_before"))
+    order = Window.partitionBy("sex_code", "st_abbr").orderBy(F.col("total").desc_nulls_last(), F.col("nm_label").asc_nulls_last())
+    ranked = totals.withColumn("pos", F.row_number().over(order)).join(offsets, ["sex_code", "st_abbr"])
+    ranked = ranked.withColumn("pos", F.col("pos") + F.col("_before")).where(F.col("pos") <= F.lit(int(max_k)))
     return reqs.select("request_id", "report", "sex_code", "k").join(ranked, "sex_code", "inner").where(
         F.col("pos") <= F.col("k")
     ).select("request_id", "report", F.col("pos").cast("int").alias("pos"), "st_abbr", "nm_label", "total", F.col("sex_code").alias("sex"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from givenstats.operators import constraints as C
 from givenstats.operators import dimensions as D
 from givenstats.operators import reconcile as R
+from givenstats.plans import insights
 from givenstats.plans import batch, maps, reports
 from givenstats.plans.build import build_star_schema, encode_state_rows
 from givenstats.scratch import fresh_dir
@@ -128,8 +129,7 @@ def encode_state_rows_job(spark, data_dir):
 
 
 def state_sums_by_key(spark, data_dir):
-    _, state = _valid_feeds(spark, data_dir)
-    return R.state_sums_by_key(state)
+    return R.state_sums_by_key(parse_state_feed(spark, data_dir))
 
 
 def reconcile_residuals(spark, data_dir):
@@ -346,3 +346,15 @@ def batch_report_requests(spark, data_dir):
         states_dimension(spark),
         table(spark, data_dir, "map_vertices"),
     )
+
+
+def name_rank_by_year(spark, data_dir):
+    return insights.name_rank_by_year(_facts(spark, data_dir), _names(spark, data_dir))
+
+
+def state_coverage_by_year(spark, data_dir):
+    return insights.state_coverage_by_year(*_valid_feeds(spark, data_dir))
+
+
+def birth_years_by_name(spark, data_dir):
+    return insights.birth_years_by_name(_facts(spark, data_dir), _names(spark, data_dir))

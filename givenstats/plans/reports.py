@@ -163,7 +163,7 @@ def top_names_each_state(facts: DataFrame, names: DataFrame, states: DataFrame,
 
 
 def name_trend(facts: DataFrame, names: DataFrame, name: str, min_year: int = 1880, narrow: bool = True) -> DataFrame:
-    """Yearly totals of one name, one series per sex: ``yob, sex, total``.
+    """Yearly totals of one name, one series per sex: ``yob, sex, total``, by year and sex.
 
     There is no state join, so births attributed to no state count too.
     """
@@ -175,7 +175,7 @@ def name_trend(facts: DataFrame, names: DataFrame, name: str, min_year: int = 18
     )
     summed = rows.groupBy("yob", "sex_code").agg(F.sum("total").alias("total"))
     total = narrow_total("total") if narrow else F.col("total")
-    return summed.select("yob", F.col("sex_code").alias("sex"), total.alias("total"))
+    return summed.select("yob", F.col("sex_code").alias("sex"), total.alias("total")).orderBy("yob", "sex")
 
 
 def name_trends_all(facts: DataFrame, names: DataFrame, min_year: int = 1880) -> DataFrame:

@@ -64,12 +64,19 @@ class FeedIngest:
     def _stored_lines(self, spark: SparkSession) -> DataFrame | None:
         if not path_exists(spark, self.lines_path):
             return None
-        return spark.read.parquet(self.lines_path)
+        return self._read_lines(spark)
+
+    def _read_lines(self, spark: SparkSession) -> DataFrame:
+        """Stored lines; the schema is stated because a batch without loadable members stores no file."""
+        none = spark.createDataFrame([], "member string, line_no bigint, line string, archive string, received_at timestamp_ntz")
+        schema = classify_feed_lines(none).schema.add("batch_id", "long")
+        return spark.read.schema(schema).parquet(self.lines_path)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stores the batch's new lines, then republishes the star schema."""
         spark = batch.sparkSession
-        fresh = classify_feed_lines(batch)
+        # A line that is delivered twice is one line, whenever its copies arrive.
+        fresh = classify_feed_lines(batch).dropDuplicates(["member", "line_no"])
         stored = self._stored_lines(spark)
         if stored is not None:
             earlier = stored.where(F.col("batch_id") < batch_id).select("member", "line_no")
@@ -89,7 +96,7 @@ class FeedIngest:
 
     def publish(self, spark: SparkSession) -> warehouse.Published:
         """Rebuilds names and registries from every stored line and publishes them."""
-        lines = spark.read.parquet(self.lines_path).drop("batch_id")
+        lines = self._read_lines(spark).drop("batch_id")
         schema = star_schema(valid_national(lines), valid_state(lines))
         return warehouse.publish(
             spark, self.warehouse_path, schema.names, schema.registries, schema.states, quarantined(lines)
