@@ -135,7 +135,7 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
         F.when(n_fields < F.when(is_national, 3).otherwise(5), F.lit("fields"))
         .when(~is_national & ~((state == "") | state.isin(*STATE_CODES)), F.lit("state"))
         .when(~sex.isin("F", "M"), F.lit("sex"))
-        .when(~is_national & ~digits_within(year, SHORT_MAX), F.lit("year"))
+        .when(F.when(is_national, year_from_member("member").isNull()).otherwise(~digits_within(year, SHORT_MAX)), F.lit("year"))
         .when(~fits_label(name), F.lit("name"))
         .when(~digits_within(count, INT_MAX), F.lit("count"))
     )

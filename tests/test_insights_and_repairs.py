@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from givenstats.functions.expressions import csv_fields
 from givenstats.plans import batch, insights, reports
 from givenstats.sources.bulk_text import round_trip
+from givenstats.sources.feed_lines import classify_feed_lines
 from givenstats.states import states_dimension
 from givenstats.streaming import FeedIngest
 
@@ -64,6 +65,12 @@ def test_quotes_inside_unquoted_fields(spark):
     assert {r[0]: r[1] for r in frame.select("line", csv_fields("line")).collect()} == lines
 
 
+def test_national_lines_need_a_year_in_the_member_name(spark):
+    lines = spark.createDataFrame([("yob.txt", 1, "Ada,F,5"), ("yob2000.txt", 1, "Ada,F,5")], "member string, line_no bigint, line string")
+    lines = lines.withColumns({"archive": F.lit(None).cast("string"), "received_at": F.lit("2020-01-01").cast("timestamp_ntz")})
+    assert {r.member: r.reason for r in classify_feed_lines(lines).collect()} == {"yob.txt": "year", "yob2000.txt": None}
+
+
 def test_bulk_text_keeps_spaces_quotes_and_empty_texts(spark, tmp_path):
     rows = [(1, " F", 2000, "CA ", 1), (2, "", 2000, "", None), (3, 'a"\\', 2000, "\\", 2), (4, "F ", 2000, None, 3)]
     assert sorted(map(tuple, round_trip(spark.createDataFrame(rows, FACTS), f"{tmp_path}/x", FACTS).collect())) == rows
