@@ -8,7 +8,7 @@ the others are compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,8 @@ from givenstats.scratch import staged
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Shingle counts are kept in this many buckets, whatever the size of the corpus.
-BUCKETS = 1 << 18
+RANK_BITS = 18
+BUCKETS = 1 << RANK_BITS
 _PART = 1 << 12
 
 
@@ -41,116 +42,150 @@ class LineSets:
         return np.diff(self.bounds)
 
     @property
-    def owner(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.text)), self.sizes)
+    def hashes(self) -> np.ndarray:
+        """One hash per line; lines with equal sets have equal hashes."""
+        return np.add.reduceat(mix(self.shingles), self.bounds[:-1]).view(np.int64) if len(self.text) else np.zeros(0, np.int64)
 
 
-def line_sets(texts: list[bytes | None], shingle: int) -> LineSets:
-    """Cut texts into lines and these into shingles; a line of fewer words is one shingle."""
+def _order_in_lines(line: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Indices that sort by line and then by value; ``line`` is in order already."""
+    bits = np.uint64(max(1, int(line.max(initial=0)).bit_length()))
+    keys = line.astype(np.uint64) << (np.uint64(64) - bits) | values >> bits
+    order = np.argsort(keys)
+    # Sorting one integer is many times faster, but its lowest bits had to go.
+    unsure = (np.diff(keys[order]) == 0) & (np.diff(values[order]) != 0)
+    return np.lexsort((values, line)) if unsure.any() else order
+
+
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def line_sets(texts: list[bytes | None], shingle: int, ranks: np.ndarray | None = None) -> LineSets:
+    """Cut texts into lines and these into shingles; a line of fewer words is one shingle.
+
+    ``ranks`` says how frequent the shingles of each bucket are; those of a line are then in
+    this order.
+    """
     words = cut_words(texts, SPACED, lower=True)
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == 10)
     line = np.searchsorted(breaks, words.starts)
-    lines, firsts, counts = np.unique(line, return_index=True, return_counts=True)
-    last = np.repeat(firsts + counts, counts)
-    starts = np.arange(len(line))
-    starts = starts[(starts + shingle <= last) | np.isin(starts, firsts)]
-    hashes = run_hashes(words.hashes, starts, np.minimum(starts + shingle, last[starts]))
-    own = np.searchsorted(lines, line[starts])
-    order = np.lexsort((hashes, own))
+    new = np.ones(len(line), bool)
+    new[1:] = line[1:] != line[:-1]
+    firsts = np.flatnonzero(new)
+    counts = np.diff(np.append(firsts, len(line)))
+    own, last = np.repeat(np.arange(len(firsts)), counts), np.repeat(firsts + counts, counts)
+    starts = np.flatnonzero((np.arange(len(line)) + shingle <= last) | new)
+    own, hashes = own[starts], run_hashes(words.hashes, starts, np.minimum(starts + shingle, last[starts]))
+    # The bucket is the low bits of a hash, so its rank can take their place.
+    values = hashes if ranks is None else ranks[_bucket(hashes)] << np.uint64(64 - RANK_BITS) | hashes >> np.uint64(RANK_BITS)
+    order = _order_in_lines(own, values)
     hashes, own = hashes[order], own[order]
     new = np.ones(len(own), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (own[1:] != own[:-1])
     text = words.owner[firsts]
     begins = np.cumsum([0, *(len(t or b"") + 1 for t in texts)])
-    return LineSets(hashes[new], np.searchsorted(own[new], np.arange(len(lines) + 1)), text, lines - np.searchsorted(breaks, begins)[text])
-
+    return LineSets(hashes[new], np.searchsorted(own[new], np.arange(len(firsts) + 1)), text, line[firsts] - np.searchsorted(breaks, begins)[text])
 
-def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(BUCKETS)).astype(np.int64)
 
+def _read_lines(documents: DataFrame, shingle: int) -> DataFrame:
+    """``set``, ``doc_id``, ``print`` and ``line`` of every line with words.
 
-def shingle_counts(documents: DataFrame, shingle: int = SHINGLE) -> np.ndarray:
-    """How many lines hold the shingles of each bucket, over all documents."""
+    Further rows, with a ``part``, say how many lines of a task hold the shingles of each
+    bucket, so that the texts are read once for both.
+    """
+    kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, ids = np.zeros(BUCKETS, np.int64), None
         for batch in batches:
-            for _, texts in slices(batch["text"]):
-                total += np.bincount(_bucket(line_sets(texts, shingle).shingles), minlength=BUCKETS)
-        yield pa.record_batch({"part": np.arange(BUCKETS // _PART), "counts": [row.tobytes() for row in total.reshape(-1, _PART)]})
+            ids = batch["doc_id"].type
+            for first, texts in slices(batch["text"]):
+                sets = line_sets(texts, shingle)
+                total += np.bincount(_bucket(sets.shingles), minlength=BUCKETS)
+                rows, none = pa.array(first + sets.text), len(sets.text)
+                yield pa.record_batch(
+                    {
+                        "set": sets.hashes,
+                        "doc_id": batch["doc_id"].take(rows),
+                        "print": batch["print"].take(rows),
+                        "line": sets.number.astype(np.int32),
+                        "part": pa.nulls(none, pa.int64()),
+                        "counts": pa.nulls(none, pa.binary()),
+                    }
+                )
+        if ids:
+            parts = BUCKETS // _PART
+            empty = {name: pa.nulls(parts, t) for name, t in (("set", pa.int64()), ("doc_id", ids), ("print", pa.int64()), ("line", pa.int32()))}
+            yield pa.record_batch(empty | {"part": np.arange(parts), "counts": [row.tobytes() for row in total.reshape(-1, _PART)]})
+
+    return documents.mapInArrow(read, f"set bigint, doc_id {kind}, print bigint, line int, part bigint, counts binary")
+
+
+def _frequency_ranks(counts: DataFrame) -> np.ndarray:
+    """The place of each bucket when they are sorted by their ``counts``, summed over all tasks."""
 
     def add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, part = np.zeros(_PART, np.int64), None
         for batch in rows:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-                total += np.frombuffer(counts, np.int64)
+            for part, found in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                total += np.frombuffer(found, np.int64)
         yield pa.record_batch({"part": [part], "counts": [total.tobytes()]})
 
-    schema = "part bigint, counts binary"
-    # The second step reads one small row per task and part of the buckets.
-    summed = documents.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
+    # One small row per task and part of the buckets is read here.
     total = np.zeros((BUCKETS // _PART, _PART), np.int64)
-    for row in summed.toLocalIterator():
+    for row in counts.groupBy("part").applyInArrow(add, "part bigint, counts binary").toLocalIterator():
         total[row.part] = np.frombuffer(row.counts, np.int64)
-    return total.ravel()
+    ranks = np.empty(BUCKETS, np.uint64)
+    ranks[np.argsort(total.ravel(), kind="stable")] = np.arange(BUCKETS, dtype=np.uint64)
+    return ranks
 
 
-def _prefixes(documents: DataFrame, counts: np.ndarray, shingle: int, similarity: float) -> DataFrame:
-    """The rarest shingles of each line, as many as a similar line must share one of."""
-    kind = documents.schema["doc_id"].dataType.simpleString()
+def _sets_at(documents: DataFrame, wanted: Marks, shingle: int, ranks: np.ndarray | None, columns: Callable[[LineSets, np.ndarray], dict], schema: str) -> DataFrame:
+    """What ``columns`` makes of the lines at the wanted places."""
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            prints = batch["print"].to_numpy()
             for first, texts in slices(batch["text"]):
-                sets = line_sets(texts, shingle)
-                if not len(sets.shingles):
-                    continue
-                owner, sizes = sets.owner, sets.sizes
-                whole = _set_hashes(sets)
-                order = np.lexsort((sets.shingles, counts[_bucket(sets.shingles)], owner))
-                place = np.arange(len(owner)) - np.repeat(sets.bounds[:-1], sizes)
-                length = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
-                chosen = place < np.repeat(length, sizes)
-                own = owner[chosen]
-                rows = pa.array(first + sets.text[own])
-                yield pa.record_batch(
-                    {
-                        "token": sets.shingles[order][chosen].view(np.int64),
-                        "set": whole[own],
-                        "size": sizes[own].astype(np.int32),
-                        "place": place[chosen].astype(np.int32),
-                        "doc_id": batch["doc_id"].take(rows),
-                        "print": batch["print"].take(rows),
-                        "line": sets.number[own].astype(np.int32),
-                    }
-                )
+                sets = line_sets(texts, shingle, ranks)
+                yield pa.record_batch(columns(sets, wanted.picks(place_key(prints[first + sets.text], sets.number))))
+
+    return documents.mapInArrow(read, schema)
 
-    schema = f"token bigint, set bigint, size int, place int, doc_id {kind}, print bigint, line int"
-    return with_print(documents).filter("doc_id IS NOT NULL").mapInArrow(prefixes, schema)
 
+def _prefixes(documents: DataFrame, wanted: Marks, ranks: np.ndarray, shingle: int, similarity: float) -> DataFrame:
+    """The rarest shingles of each wanted line, as many as a similar line must share one of."""
 
-def _set_hashes(sets: LineSets) -> np.ndarray:
-    return np.add.reduceat(mix(sets.shingles), sets.bounds[:-1]).view(np.int64) if len(sets.text) else np.zeros(0, np.int64)
+    def prefixes(sets: LineSets, picked: np.ndarray) -> dict:
+        sizes = sets.sizes
+        place = np.arange(len(sets.shingles)) - np.repeat(sets.bounds[:-1], sizes)
+        length = np.where(picked, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
+        chosen = place < np.repeat(length, sizes)
+        return {
+            "token": sets.shingles[chosen].view(np.int64),
+            "set": np.repeat(sets.hashes, length),
+            "size": np.repeat(sizes, length).astype(np.int32),
+            "place": place[chosen].astype(np.int32),
+        }
+
+    return _sets_at(documents, wanted, shingle, ranks, prefixes, "token bigint, set bigint, size int, place int")
 
 
 def _shingles_at(documents: DataFrame, wanted: Marks, shingle: int) -> DataFrame:
     """``set`` and all its ``shingles`` for the lines at the wanted places."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = batch["print"].to_numpy()
-            for first, texts in slices(batch["text"]):
-                sets = line_sets(texts, shingle)
-                picked = np.flatnonzero(wanted.picks(place_key(prints[first + sets.text], sets.number)))
-                yield pa.record_batch(
-                    {
-                        "set": _set_hashes(sets)[picked],
-                        "shingles": pa.array([sets.shingles[sets.bounds[i] : sets.bounds[i + 1]].view(np.int64) for i in picked], pa.list_(pa.int64())),
-                    }
-                )
+    def whole(sets: LineSets, picked: np.ndarray) -> dict:
+        sizes = sets.sizes
+        ends = np.cumsum([0, *sizes[picked]]).astype(np.int32)
+        values = sets.shingles[np.repeat(picked, sizes)].view(np.int64)
+        return {"set": sets.hashes[picked], "shingles": pa.ListArray.from_arrays(ends, values)}
+
+    return _sets_at(documents, wanted, shingle, None, whole, "set bigint, shingles array<bigint>").dropDuplicates(["set"])
+
 
-    lines = with_print(documents).filter("doc_id IS NOT NULL").mapInArrow(read, "set bigint, shingles array<bigint>")
-    return lines.dropDuplicates(["set"])
+def _marks(firsts: DataFrame) -> Marks:
+    return Marks.of(firsts.select(place_key(F.col("first.print"), F.col("first.line").cast("bigint")).alias("place")))
 
 
 def _possible(similarity: float) -> Column:
@@ -176,15 +211,18 @@ def repeated_lines(documents: DataFrame, shingle: int = SHINGLE, similarity: flo
     not it is itself a repeat. Blank lines are never repeats, and rows without a ``doc_id``
     take no part.
     """
-    prefixes = _prefixes(documents, shingle_counts(documents, shingle), shingle, similarity)
-    first = F.struct("doc_id", "print", "line")
-    # A shingle that one line alone has joins nothing.
-    groups = prefixes.withColumn("lines", F.expr("count(*) OVER (PARTITION BY token)")).filter("lines > 1").drop("lines")
-    shared = staged(groups, "line-prefixes")
-    firsts = staged(shared.groupBy("set", "size").agg(F.min(first).alias("first")), "first-lines")
-    wanted = Marks.of(firsts.select(place_key(F.col("first.print"), F.col("first.line").cast("bigint")).alias("place")))
-    shingles = staged(_shingles_at(documents, wanted, shingle), "line-shingles")
-    tokens = staged(shared.select("token", "set", "size", "place").distinct().join(firsts.select("set", "first"), "set"), "line-tokens")
+    texts = with_print(documents).filter("doc_id IS NOT NULL")
+    read = staged(_read_lines(texts, shingle), "lines")
+    ranks = _frequency_ranks(read.filter("part IS NOT NULL").select("part", "counts"))
+    lines = read.filter("part IS NULL").select("set", "doc_id", "print", "line")
+    # Equal lines are repeats without a comparison; the first stands for all of them.
+    firsts = staged(lines.groupBy("set").agg(F.min(F.struct("doc_id", "print", "line")).alias("first")), "first-lines")
+    prefixes = _prefixes(texts, _marks(firsts), ranks, shingle, similarity)
+    # A shingle that one set alone has joins nothing.
+    several = F.expr("min(set) OVER (PARTITION BY token) < max(set) OVER (PARTITION BY token)")
+    shared = prefixes.withColumn("several", several).filter("several").drop("several").distinct()
+    tokens = staged(shared.join(firsts, "set"), "line-tokens")
+    shingles = staged(_shingles_at(texts, _marks(tokens), shingle), "line-shingles")
 
     # Most repeats already match the first line with one of their shingles.
     leading = tokens.groupBy("token").agg(F.min(F.struct("first", "set", "size", "place")).alias("o"))
@@ -197,7 +235,7 @@ def repeated_lines(documents: DataFrame, shingle: int = SHINGLE, similarity: flo
     pairs = rest.filter((F.col("other_first") < F.col("first")) & _possible(similarity)).withColumnRenamed("other_set", "other")
     repeats = repeats.union(_similar(pairs, shingles, similarity)).withColumn("similar", F.lit(True))
 
-    lines = shared.select("set", "doc_id", "print", "line").distinct().join(firsts, "set").join(repeats, "set", "left")
+    lines = lines.join(firsts, "set").join(repeats, "set", "left")
     return lines.filter(F.col("similar") | (F.struct("doc_id", "print", "line") > F.col("first"))).select("doc_id", "print", "line")
 
 
