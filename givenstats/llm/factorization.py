@@ -21,7 +21,8 @@ BITS = 22
 STEM = 4
 
 
-def _terms(texts: list[bytes | None]) -> Terms:
+def machine_terms(texts: list[bytes | None]) -> Terms:
+    """The terms that machines are trained on and score."""
     return hashed_terms(texts, BITS, stem=STEM)
 
 
@@ -43,8 +44,8 @@ class FactorizationModel:
         used = self.buckets[at] == terms.buckets
         return Terms(at[used], terms.counts[used], np.concatenate([[0], np.cumsum(used)])[terms.bounds])
 
-    def scores(self, texts: list[bytes | None]) -> np.ndarray:
-        terms = self.known(_terms(texts))
+    def scores(self, terms: Terms) -> np.ndarray:
+        terms = self.known(terms)
         x = self.values[terms.buckets]
         scaled = self.vectors[terms.buckets] * x[:, None]
         pairs = (terms.sums(scaled) ** 2).sum(1) - terms.sums((scaled**2).sum(1))
@@ -52,7 +53,7 @@ class FactorizationModel:
 
     def score(self, text: Column) -> Column:
         """How likely a text is of the kind, from 0 to 1; a text that is null or blank gets the model's bias alone."""
-        return score_texts(text, self.scores)
+        return score_texts(text, lambda texts: self.scores(machine_terms(texts)))
 
 
 def _choose_terms(terms: Terms, labels: np.ndarray, least_documents: int, least_value: float) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +67,7 @@ def _choose_terms(terms: Terms, labels: np.ndarray, least_documents: int, least_
 
 
 def train_machine(
-    texts: list[bytes | None],
+    terms: Terms,
     labels: np.ndarray,
     factors: int = 4,
     passes: int = 4,
@@ -82,7 +83,6 @@ def train_machine(
     if len(np.unique(labels)) < 2:
         none = np.zeros(0)
         return FactorizationModel(0.0, none.astype(np.int64), none, none, np.zeros((0, factors)))
-    terms = _terms(texts)
     used, values = _choose_terms(terms, labels, least_documents, least_value)
     random = np.random.default_rng(1)
     model = FactorizationModel(0.0, used, values, np.zeros(len(used)), random.normal(0, 0.02, (len(used), factors)))

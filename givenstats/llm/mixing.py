@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from givenstats.llm.factorization import FactorizationModel, train_machine
+from givenstats.llm.factorization import FactorizationModel, machine_terms, train_machine
 from givenstats.llm.learning import fit_in_one_task, labelled_sample
 from givenstats.llm.words import slices
 from givenstats.scratch import staged
@@ -33,7 +33,8 @@ class DomainModel:
 
         def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in texts:
-                rows = [np.stack([m.scores(part) for m in self.models], 1) for _, part in slices(batch)]
+                terms = (machine_terms(part) for _, part in slices(batch))
+                rows = [np.stack([m.scores(t) for m in self.models], 1) for t in terms]
                 yield pa.array([row for part in rows for row in part / part.sum(1, keepdims=True)], pa.list_(pa.float64()))
 
         return F.arrow_udf(score, "array<double>")(text)
@@ -44,7 +45,8 @@ def train_domains(documents: DataFrame, labelled: DataFrame, domains: list[str],
     known = labelled.select("doc_id", (F.array_position(F.lit(domains), F.col("domain")) - 1).alias("domain")).filter("domain >= 0")
 
     def fit(texts: list[bytes | None], labels: np.ndarray) -> DomainModel:
-        return DomainModel([train_machine(texts, (labels == i).astype(np.int64)) for i in range(len(domains))])
+        terms = machine_terms(texts)
+        return DomainModel([train_machine(terms, (labels == i).astype(np.int64)) for i in range(len(domains))])
 
     return fit_in_one_task(labelled_sample(documents, known, "domain", max_rows), fit)
 

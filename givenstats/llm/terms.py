@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from givenstats.llm.words import MARKS, cut_words, mix, run_hashes
+from givenstats.llm.words import MARKS, cut_words, mix, run_hashes, sliced
 
 #: Stands for a word that repeats the one before it, whichever word it is.
 _AGAIN = np.uint64(0x5DEECE66D)
@@ -38,6 +38,15 @@ def hashed_terms(texts: list[bytes | None], bits: int, longest: int = 1, stem: i
     words are terms too, so that forms of a word share one. A text that is null or
     blank has no terms.
     """
+    parts = [_slice_terms(part, bits, longest, stem) for _, part in sliced(texts)]
+    if len(parts) == 1:
+        return parts[0]
+    sizes = [np.diff(p.bounds) for p in parts]
+    none = np.zeros(0, np.int64)
+    return Terms(*(np.concatenate([none, *(getattr(p, name) for p in parts)]) for name in ("buckets", "counts")), np.cumsum(np.concatenate([[0], *sizes])))
+
+
+def _slice_terms(texts: list[bytes | None], bits: int, longest: int, stem: int) -> Terms:
     words = cut_words(texts, MARKS, lower=True)
     owner, hashes = words.owner, words.hashes
     again = np.zeros(len(hashes), bool)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from givenstats.llm.factorization import FactorizationModel, train_machine
+from givenstats.llm.factorization import FactorizationModel, machine_terms, train_machine
 from givenstats.llm.learning import fit_in_one_task, labelled_sample
 
 
@@ -13,4 +13,4 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 10_0
 
     Unless the sample holds both labels, every text scores 0.5.
     """
-    return fit_in_one_task(labelled_sample(documents, labels, "toxic", max_rows), train_machine)
+    return fit_in_one_task(labelled_sample(documents, labels, "toxic", max_rows), lambda texts, toxic: train_machine(machine_terms(texts), toxic))

@@ -8,7 +8,7 @@ a word is a run of bytes of one class, and bytes of class 0 belong to no word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,9 +97,13 @@ def cut_words(texts: list[bytes | None], classes: np.ndarray, lower: bool = Fals
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
     """Consecutive texts of about ``SLICE_BYTES`` together, with the index of the first."""
+    return sliced(text.as_py() for text in texts.cast(pa.binary()))
+
+
+def sliced(texts: Iterable[bytes | None]) -> Iterator[tuple[int, list[bytes | None]]]:
+    """The same for texts that are Python values."""
     first, size, part = 0, 0, []
-    for i, text in enumerate(texts.cast(pa.binary())):
-        text = text.as_py()
+    for i, text in enumerate(texts):
         if part and size + len(text or b"") > SLICE_BYTES:
             yield first, part
             first, size, part = i, 0, []
