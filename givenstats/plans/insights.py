@@ -1,7 +1,10 @@
-"""What names tell: popularity ranks, state coverage of the national counts, and likely birth years."""
+"""What names tell: ranks, state coverage, likely birth years, names typical of a state, yearly changes and spellings."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,3 +61,73 @@ def birth_years_by_name(facts: DataFrame, names: DataFrame) -> DataFrame:
     found = counted.groupBy("nm_label", "sex_code", "total").agg(*quarters)
     share = F.col("total") / F.sum("total").over(Window.partitionBy("nm_label")).cast("double")
     return found.select("nm_label", "sex_code", "total", share.alias("sex_share"), "yob_q1", "yob_median", "yob_q3")
+
+
+def distinctive_names_by_state(facts: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` names per state and sex that are most typical of the state.
+
+    ``ratio`` compares a name's share of the state's births with its share over all states;
+    ``score`` weighs its logarithm by the share in the state, so that rare names don't lead.
+    Only labelled names, positive counts and known states are used.
+    """
+    valid = facts.where((F.col("total") > 0) & F.col("st_abbr").isin(*STATE_CODES))
+    per_code = valid.groupBy("nm_code", "sex_code", "st_abbr").agg(F.sum("total").alias("total"))
+    labels = names.where(F.col("nm_label").isNotNull()).select("nm_code", "nm_label")
+    in_state = per_code.join(labels, "nm_code").groupBy("nm_label", "sex_code", "st_abbr").agg(F.sum("total").alias("total"))
+    named = in_state.withColumn("everywhere", F.sum("total").over(Window.partitionBy("nm_label", "sex_code")))
+    births = in_state.groupBy("sex_code", "st_abbr").agg(F.sum("total").alias("state_births"))
+    births = births.withColumn("births", F.sum("state_births").over(Window.partitionBy("sex_code")))
+    share = F.col("total") / F.col("state_births")
+    ratio = share / (F.col("everywhere") / F.col("births"))
+    scored = named.join(births, ["sex_code", "st_abbr"]).withColumn("ratio", ratio).withColumn("score", share * F.log("ratio"))
+    order = Window.partitionBy("st_abbr", "sex_code").orderBy(F.desc("score"), "nm_label")
+    placed = scored.where("ratio > 1").withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return placed.select("st_abbr", "sex_code", "place", "nm_label", "total", "ratio", "score")
+
+
+def rising_and_falling_names(facts: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` names per year and sex that gained (``up``) and lost (``down``) most against the year before.
+
+    A name without registrations in a year counts as 0 there. Years whose predecessor has no
+    rows for the sex are left out.
+    """
+    per_code = facts.groupBy("nm_code", "sex_code", F.col("yob").cast("int").alias("yob")).agg(F.sum("total").alias("total"))
+    labels = names.where(F.col("nm_label").isNotNull()).select("nm_code", "nm_label")
+    yearly = per_code.join(labels, "nm_code").groupBy("nm_label", "sex_code", "yob").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"))
+    none = F.lit(0).cast("bigint")
+    # Each sum counts for its own year and, as the previous one, for the next.
+    both = F.inline(F.array(F.struct("yob", "total", none.alias("previous")), F.struct((F.col("yob") + 1).alias("yob"), none.alias("total"), F.col("total").alias("previous"))))
+    paired = yearly.select("nm_label", "sex_code", both).groupBy("nm_label", "sex_code", "yob").agg(F.sum("total").alias("total"), F.sum("previous").alias("previous"))
+    years = yearly.select("sex_code", "yob").distinct()
+    compared = years.join(years.withColumn("yob", F.col("yob") + 1), ["sex_code", "yob"])
+    changed = paired.join(compared, ["sex_code", "yob"]).withColumn("change", F.col("total") - F.col("previous")).where("change <> 0")
+    changed = changed.withColumn("direction", F.when(F.col("change") > 0, "up").otherwise("down"))
+    order = Window.partitionBy("yob", "sex_code", "direction").orderBy(F.desc(F.abs("change")), "nm_label")
+    placed = changed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return placed.select("yob", "sex_code", "direction", "place", "nm_label", "total", "previous", "change")
+
+
+def _plain_spelling(name: str) -> str:
+    """The name in lower case without accents, apostrophes and outer spaces."""
+    letters = (c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn" and c not in "'\u2019")
+    return "".join(letters).strip(" ").lower()
+
+
+def _plain_spellings(names: pa.Array) -> pa.Array:
+    return pa.array([None if n is None else _plain_spelling(n) for n in names.to_pylist()], pa.string())
+
+
+def name_variants(national: DataFrame, state: DataFrame) -> DataFrame:
+    """Names that differ from another one only in case, accents, apostrophes or outer spaces.
+
+    Both feeds need ``nm_label``, ``total`` and ``pending``, which marks lines that wait to be
+    loaded. Each spelling gets its totals in both feeds.
+    """
+    count, none = F.col("total").cast("bigint"), F.lit(0).cast("bigint")
+    rows = national.select("nm_label", "pending", count.alias("national_total"), none.alias("state_total")).unionByName(
+        state.select("nm_label", "pending", none.alias("national_total"), count.alias("state_total"))
+    )
+    totals = rows.groupBy("nm_label").agg(F.sum("national_total").alias("national_total"), F.sum("state_total").alias("state_total"), F.max("pending").alias("pending"))
+    keyed = totals.withColumn("variant_key", F.arrow_udf(_plain_spellings, "string")("nm_label"))
+    counted = keyed.withColumn("spellings", F.count("*").over(Window.partitionBy("variant_key")))
+    return counted.where("spellings > 1").select("variant_key", "nm_label", "spellings", "national_total", "state_total", "pending")

@@ -48,9 +48,9 @@ def _lines(spark, data_dir):
     return table(spark, data_dir, "feed_lines")
 
 
-def _valid_feeds(spark, data_dir):
+def _valid_feeds(spark, data_dir, lines="feed_lines"):
     """Loadable national and state lines, parsed once into a staged table both read."""
-    classified = FL.stage_classified(FL.classify_feed_lines(_lines(spark, data_dir)), fresh_dir(spark, "staged-lines"))
+    classified = FL.stage_classified(FL.classify_feed_lines(table(spark, data_dir, lines)), fresh_dir(spark, "staged-lines"))
     return FL.valid_national(classified), FL.valid_state(classified)
 
 
@@ -358,3 +358,21 @@ def state_coverage_by_year(spark, data_dir):
 
 def birth_years_by_name(spark, data_dir):
     return insights.birth_years_by_name(_facts(spark, data_dir), _names(spark, data_dir))
+
+
+def distinctive_names_by_state(spark, data_dir):
+    return insights.distinctive_names_by_state(_facts(spark, data_dir), _names(spark, data_dir), K)
+
+
+def rising_and_falling_names(spark, data_dir):
+    return insights.rising_and_falling_names(_facts(spark, data_dir), _names(spark, data_dir), K)
+
+
+def name_variants(spark, data_dir):
+    """Spellings of a name in the loaded feeds and in the delivery that waits, ``pending_lines``."""
+    loaded, waiting = _valid_feeds(spark, data_dir), _valid_feeds(spark, data_dir, "pending_lines")
+    feeds = [
+        old.select("nm_label", "total", F.lit(False).alias("pending")).unionByName(new.select("nm_label", "total", F.lit(True).alias("pending")))
+        for old, new in zip(loaded, waiting)
+    ]
+    return insights.name_variants(*feeds)

@@ -1,5 +1,7 @@
 """Hand-worked rows for name insights, batch map and top-name requests, and odd delivered text. All input is made up for the tests."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,29 @@ def test_state_coverage(spark):
     assert len(rows) == 3 * 51 and rows["CA", 2000] == (4, 8, 0.5) and rows["NY", 1999] == (1, 0, None) and rows["TX", 2000] == (0, 8, 0.0)
 
 
+def test_distinctive_names(spark, names):
+    rows = [(1, "F", 2000, "CA", 3), (2, "F", 2001, "CA", 1), (1, "F", 2000, "NY", 1), (2, "F", 2000, "NY", 3), (2, "F", 2000, "PR", 9), (4, "F", 2000, "NY", 9), (3, "F", 2000, "NY", None)]
+    found = insights.distinctive_names_by_state(spark.createDataFrame(rows, FACTS), names).collect()
+    assert {tuple(r)[:5] for r in found} == {("CA", "F", 1, "Ada", 3), ("NY", "F", 1, "Bea", 3)}
+    assert all(r.ratio == pytest.approx(1.5) and r.score == pytest.approx(0.75 * math.log(1.5)) for r in found)
+
+
+def test_rising_and_falling_names(spark, names):
+    rows = [(1, "F", 2000, "CA", 5), (2, "F", 2000, None, 4), (3, "F", 2001, "CA", 5), (2, "F", 2001, "CA", 9), (1, "F", 2001, "CA", None), (1, "F", 2003, "CA", 7), (1, "M", 2001, "CA", 2)]
+    facts = spark.createDataFrame(rows, FACTS)
+    up, down = [("up", 1, "Bea", 9, 4, 5), ("up", 2, "Cleo", 5, 0, 5)], [("down", 1, "Ada", 0, 5, -5)]
+    assert {tuple(r) for r in insights.rising_and_falling_names(facts, names).collect()} == {(2001, "F", *r) for r in up + down}
+    assert {tuple(r) for r in insights.rising_and_falling_names(facts, names, 1).collect()} == {(2001, "F", *r) for r in up[:1] + down}
+
+
+def test_name_variants(spark):
+    schema = "nm_label string, total int, pending boolean"
+    national = spark.createDataFrame([("Ren\u00e9e", 5, False), ("Rene\u0301e", 2, True), ("O'Neil", 1, False), ("Ada", 9, False)], schema)
+    state = spark.createDataFrame([(" ONEIL", 3, False), ("O'Neil", 4, True), ("Ada", 9, True)], schema)
+    rows = {tuple(r) for r in insights.name_variants(national, state).collect()}
+    assert rows == {("renee", "Ren\u00e9e", 2, 5, 0, False), ("renee", "Rene\u0301e", 2, 2, 0, True), ("oneil", "O'Neil", 2, 1, 4, True), ("oneil", " ONEIL", 2, 0, 3, False)}
+
+
 def test_top_names_of_a_state(spark, facts, names):
     rows = reports.top_names_each_state(facts, names, states_dimension(spark), "F", 2).collect()
     assert {tuple(r) for r in rows} == {("CA", 1, "Ada", 5), ("CA", 2, "Bea", 5), ("NY", 1, None, 7), ("NY", 2, "Cleo", None)}
