@@ -197,11 +197,13 @@ def _possible(similarity: float) -> Column:
 
 def _similar(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """The sets of ``pairs`` that are similar to their partner."""
-    both = pairs.select("set", "other").distinct().join(shingles, "set")
-    both = both.join(shingles.select(F.col("set").alias("other"), F.col("shingles").alias("others")), "other")
-    shared = F.size(F.array_intersect("shingles", "others"))
-    close = shared >= similarity * (F.size("shingles") + F.size("others") - shared) - 1e-9
-    return both.filter(close).select("set").distinct()
+    # Both joins rename the columns of the shingles, so Spark shuffles these once for the two.
+    both = pairs.select(F.col("set").alias("one"), "other").distinct()
+    for name, held in (("one", "own"), ("other", "others")):
+        both = both.join(shingles.select(F.col("set").alias(name), F.col("shingles").alias(held)), name)
+    shared = F.size(F.array_intersect("own", "others"))
+    close = shared >= similarity * (F.size("own") + F.size("others") - shared) - 1e-9
+    return both.filter(close).select(F.col("one").alias("set")).distinct()
 
 
 def repeated_lines(documents: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
