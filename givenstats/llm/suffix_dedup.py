@@ -1,41 +1,64 @@
 """Passages that several documents hold, by a sparse suffix array over all texts.
 
-Only suffixes at content-selected positions are kept: the first position with the
-lowest seed in each run of ``window`` words. Sorted by what follows, suffixes that share a
-passage are neighbours. A match between neighbours is extended to the left as well, and
-counts if it spans a whole window.
+Only suffixes at content-selected positions are kept: in each run of ``window`` words, the
+first position with the lowest seed. Equal runs select the same position, so they lie
+around suffixes that start alike. In suffix order, neighbours tell how many words to the
+right any two suffixes can share. Runs within that reach are then grouped by a digest of all
+their words, since suffixes with the same words to the left need not be neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from givenstats.llm.passages import SEED_WORDS, Marks, in_several_documents, lowest_seeds, with_print
 from givenstats.llm.words import SPACED, Words, cut_words, run_hashes, slices
-from givenstats.scratch import staged
 
 WINDOW = 50
+#: Suffixes that are written out at a time.
+PART = 1 << 14
 
 
-def _select(texts: list[bytes | None], window: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of texts, the selected positions among them, and the seeds there."""
+@dataclass
+class Selected:
+    """Selected positions in some texts: the word index, the seed there, and the runs of words that select it.
+
+    These are ``runs`` runs that start one after the other, the first of them ``ahead`` words before the position.
+    """
+
+    words: Words
+    places: np.ndarray
+    seeds: np.ndarray
+    ahead: np.ndarray
+    runs: np.ndarray
+
+
+def _select(texts: list[bytes | None], window: int) -> Selected:
     words = cut_words(texts, SPACED)
     starts, lowest = lowest_seeds(words, window)
     if not len(starts):
-        return words, starts, lowest
-    new = np.ones(len(starts), bool)
-    new[1:] = (np.diff(starts) != 1) | (lowest[1:] != lowest[:-1])
-    starts, lowest = starts[new], lowest[new]
+        return Selected(words, starts, lowest, starts, starts)
     seeds = np.arange(len(words.hashes) - SEED_WORDS + 1)
     seeds = run_hashes(words.hashes, seeds, seeds + SEED_WORDS)
-    places = np.unique(starts + (seeds[starts[:, None] + np.arange(window - SEED_WORDS + 1)] == lowest[:, None]).argmax(1))
-    return words, places, seeds[places]
+
+    def first_lowest(at: np.ndarray) -> np.ndarray:
+        return starts[at] + (seeds[starts[at, None] + np.arange(window - SEED_WORDS + 1)] == lowest[at, None]).argmax(1)
+
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (lowest[1:] != lowest[:-1])
+    heads = np.flatnonzero(new)
+    places = np.repeat(first_lowest(heads), np.diff(np.append(heads, len(starts))))
+    near = starts <= places
+    starts, places = starts[near], places[near]
+    places, first, runs = np.unique(places, return_index=True, return_counts=True)
+    return Selected(words, places, seeds[places], places - starts[first], runs)
 
 
 def _seeds(documents: DataFrame, window: int) -> DataFrame:
@@ -45,8 +68,9 @@ def _seeds(documents: DataFrame, window: int) -> DataFrame:
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                words, places, seeds = _select(texts, window)
-                yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(first + words.owner[places])), "seed": seeds.view(np.int64)})
+                found = _select(texts, window)
+                rows = pa.array(first + found.words.owner[found.places])
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "seed": found.seeds.view(np.int64)})
 
     return documents.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInArrow(seeds, f"doc_id {kind}, seed bigint")
 
@@ -60,72 +84,102 @@ def _codes(codes: np.ndarray, at: np.ndarray, inside: np.ndarray) -> pa.Array:
 
 
 def _suffixes(documents: DataFrame, shared: Marks, window: int) -> DataFrame:
-    """Each selected suffix with a shared seed: the ``window`` words that follow, and those before it from right to left."""
+    """Each selected suffix with a shared seed: the ``window`` words that follow, and those before it that its runs can hold."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                words, places, seeds = _select(texts, window)
+                found = _select(texts, window)
+                words, owners = found.words, found.words.owner
                 codes = (words.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                picked = shared.picks(seeds.view(np.int64))
-                places, seeds = places[picked], seeds[picked]
-                owner = words.owner[places]
-                right = places[:, None] + np.arange(window)
-                left = places[:, None] - 1 - np.arange(window - SEED_WORDS)
-                rows = pa.array(first + owner)
-                yield pa.record_batch(
-                    {
-                        "seed": seeds.view(np.int64),
-                        "right": _codes(codes, right, right < words.bounds[owner + 1][:, None]),
-                        "left": _codes(codes, left, left >= words.bounds[owner][:, None]),
-                        "doc_id": batch["doc_id"].take(rows),
-                        "print": batch["print"].take(rows),
-                        "place": (places - words.bounds[owner]).astype(np.int64),
-                    }
-                )
-
-    schema = f"seed bigint, right binary, left binary, doc_id {kind}, print bigint, place bigint"
+                picked = np.flatnonzero(shared.picks(found.seeds.view(np.int64)))
+                for i in range(0, len(picked), PART):
+                    part = picked[i : i + PART]
+                    places = found.places[part]
+                    owner = owners[places]
+                    right = places[:, None] + np.arange(window)
+                    left = places[:, None] + np.arange(SEED_WORDS - window, 0)
+                    rows = pa.array(first + owner)
+                    yield pa.record_batch(
+                        {
+                            "seed": found.seeds[part].view(np.int64),
+                            "right": _codes(codes, right, right < words.bounds[owner + 1][:, None]),
+                            "left": _codes(codes, left, left >= words.bounds[owner][:, None]),
+                            "doc_id": batch["doc_id"].take(rows),
+                            "print": batch["print"].take(rows),
+                            "start": (places - found.ahead[part] - words.bounds[owner]).astype(np.int64),
+                            "ahead": found.ahead[part].astype(np.int64),
+                            "runs": found.runs[part].astype(np.int64),
+                        }
+                    )
+
+    schema = f"seed bigint, right binary, left binary, doc_id {kind}, print bigint, start bigint, ahead bigint, runs bigint"
     return with_print(documents).filter("doc_id IS NOT NULL").mapInArrow(cut, schema)
 
 
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(len(column), -1)
+
+
 def _common(rows: np.ndarray) -> np.ndarray:
     """How many codes each row shares with the one before it, from the start on."""
     same = (rows[1:] == rows[:-1]) & (rows[1:] > 0)
     return np.where(same.all(1), rows.shape[1], (~same).argmax(1))
 
 
-def _neighbours(suffixes: DataFrame, window: int) -> DataFrame:
-    """Both sides of each match between neighbours in suffix order; ``run`` numbers chains of matches."""
+def _within_reach(suffixes: pa.Table, reach: np.ndarray, window: int) -> pa.RecordBatch:
+    """The runs of each suffix that end within ``reach`` words from it, with a digest of their words."""
+    runs = np.clip(suffixes["ahead"].to_numpy() - window + reach + 1, 0, suffixes["runs"].to_numpy())
+    some = np.flatnonzero(runs)
+    suffixes, runs = suffixes.take(pa.array(some)), runs[some]
+    rows = np.repeat(np.arange(len(some)), runs)
+    step = np.arange(len(rows)) - np.repeat(np.cumsum(runs) - runs, runs)
+    digests = np.zeros(0, np.uint64)
+    if len(some):
+        codes = np.hstack([_matrix(suffixes["left"]), _matrix(suffixes["right"])]).astype(np.uint64)
+        begin = rows * codes.shape[1] + window - SEED_WORDS - suffixes["ahead"].to_numpy()[rows] + step
+        digests = run_hashes(codes.ravel(), begin, begin + window)
+    own = suffixes.select(["seed", "doc_id", "print", "start"]).take(pa.array(rows)).combine_chunks()
+    columns = {name: own[name].combine_chunks() for name in own.column_names}
+    return pa.record_batch(columns | {"digest": digests.view(np.int64), "start": own["start"].to_numpy() + step})
+
+
+def _candidates(suffixes: DataFrame, window: int) -> DataFrame:
+    """The runs of ``window`` words whose words from the selected position on also follow a neighbour's; equal runs are in one partition."""
     kind = suffixes.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, run = None, TaskContext.get().partitionId() << 40
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-            before = batch.slice(len(batch) - 1) if len(batch) else before
-            if len(table) < 2:
-                continue
-            right, left = (_common(np.frombuffer(b"".join(table[c].to_pylist()), ">u4").reshape(len(table), -1)) for c in ("right", "left"))
-            matched = right + left >= window
-            runs = run + np.cumsum(~matched)
-            run = int(runs[-1])
-            later = np.flatnonzero(matched)
-            right, left, runs = right[later], left[later], runs[later]
-            for side in (later, later + 1):
-                own = table.take(pa.array(side))
-                yield pa.record_batch(
-                    {
-                        "run": runs.astype(np.int64),
-                        "doc_id": own["doc_id"].combine_chunks(),
-                        "print": own["print"].combine_chunks(),
-                        "start": (own["place"].to_numpy() - left).astype(np.int64),
-                        "stop": (own["place"].to_numpy() + right).astype(np.int64),
-                    }
-                )
-
-    ordered = suffixes.repartition("seed").sortWithinPartitions("seed", "right", "left", "doc_id", "print", "place")
-    return ordered.mapInArrow(compare, f"run bigint, doc_id {kind}, print bigint, start bigint, stop bigint")
+        last, reach = None, 0
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([batch] if last is None else [last, batch])
+            common = np.concatenate([[reach], _common(_matrix(table["right"]))])
+            last, reach = batch.slice(len(batch) - 1), common[-1]
+            yield _within_reach(table.slice(0, len(table) - 1), np.maximum(common[:-1], common[1:]), window)
+        if last is not None:
+            yield _within_reach(pa.Table.from_batches([last]), np.array([reach]), window)
+
+    ordered = suffixes.repartition("seed").sortWithinPartitions("seed", "right")
+    return ordered.mapInArrow(compare, f"seed bigint, doc_id {kind}, print bigint, start bigint, digest bigint")
+
+
+def _held_earlier(candidates: DataFrame) -> DataFrame:
+    """The runs that a smaller ``doc_id`` holds too, with the smallest as ``source``."""
+    kind = candidates.schema["doc_id"].dataType.simpleString()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holder = None
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([batch] if holder is None else [holder, batch]).combine_chunks()
+            new = np.ones(len(table), bool)
+            new[1:] = np.any([np.diff(table[c].to_numpy()) != 0 for c in ("digest", "seed")], axis=0)
+            first = np.maximum.accumulate(np.where(new, np.arange(len(table)), 0))
+            holder = table.slice(first[-1], 1).to_batches()[0]
+            table = table.select(["doc_id", "print", "start"]).append_column("source", table["doc_id"].take(pa.array(first)))
+            yield from table.filter(pc.not_equal(table["doc_id"], table["source"])).to_batches()
+
+    ordered = candidates.sortWithinPartitions("digest", "seed", "doc_id")
+    return ordered.mapInArrow(find, f"doc_id {kind}, print bigint, start bigint, source {kind}")
 
 
 def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -133,16 +187,13 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Passages have at least ``window`` words, which white space separates; matches that
     touch are one passage. ``source_doc_id`` is the smallest ``doc_id`` among the documents
-    that chains of matching neighbours tie the passage to. Passages repeated only within a
+    that hold some of its runs of ``window`` words. Passages repeated only within a
     document, and rows without a ``doc_id``, don't count.
     """
     shared = Marks.of(in_several_documents(_seeds(documents, window), "seed"))
-    matches = staged(_neighbours(_suffixes(documents, shared, window), window), "neighbours")
-    sources = matches.groupBy("run").agg(F.min("doc_id").alias("source"))
-    later = matches.join(sources, "run").filter("doc_id > source").select("doc_id", "print", "start", "stop", "source").distinct()
-    order = Window.partitionBy("doc_id", "print").orderBy("start", "stop", "source")
-    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    parted = later.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    repeated = _held_earlier(_candidates(_suffixes(documents, shared, window), window)).distinct()
+    order = Window.partitionBy("doc_id", "print").orderBy("start")
+    parted = repeated.withColumn("new", F.coalesce(F.col("start") > F.lag("start").over(order) + window, F.lit(True)).cast("int"))
     passages = parted.withColumn("passage", F.sum("new").over(order)).groupBy("doc_id", "print", "passage")
-    found = passages.agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("source").alias("source_doc_id"))
-    return found.select("doc_id", "start", (F.col("stop") - F.col("start")).alias("n_words"), "source_doc_id")
+    found = passages.agg(F.min("start").alias("start"), F.max("start").alias("last"), F.min("source").alias("source_doc_id"))
+    return found.select("doc_id", "start", (F.col("last") - F.col("start") + window).alias("n_words"), "source_doc_id")

@@ -23,6 +23,40 @@ def test_passages_of_earlier_documents_are_found(spark):
     assert suffix_dedup.repeated_passages(frame.limit(0), WINDOW).count() == 0
 
 
+def plain_passages(texts, window):
+    """``doc_id``, ``start``, ``n_words`` and ``source_doc_id`` of all passages, run by run."""
+    first, out = {}, set()
+    for i, text in enumerate(texts):
+        words, found = (text or "").split(), []
+        for p in range(len(words) - window + 1):
+            source = first.setdefault(tuple(words[p : p + window]), i)
+            if source == i:
+                continue
+            if found and found[-1][1:] == [p - 1, source]:
+                found[-1][1] = p
+            else:
+                found.append([p, p, source])
+        out |= {(i, start, last - start + window, source) for start, last, source in found}
+    return out
+
+
+def passages(spark, texts, window=WINDOW):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    return sorted(map(tuple, suffix_dedup.repeated_passages(frame, window).collect()))
+
+
+def covered(passages):
+    return {(i, p) for i, start, n_words, _ in passages for p in range(start, start + n_words)}
+
+
+def test_passages_around_a_stock_sentence_are_found(spark):
+    rng = random.Random(4)
+    stock = sentence(rng, 9)
+    shared = [f"{sentence(rng, 5)} {stock}" for _ in range(30)]
+    texts = [f"{sentence(rng, 20)} {rng.choice(shared)} {sentence(rng, 20)}" for _ in range(200)]
+    assert covered(passages(spark, texts)) == covered(plain_passages(texts, WINDOW))
+
+
 def line_texts(seed):
     rng = random.Random(seed)
     lines = [sentence(rng, rng.randrange(1, 60), 50) for _ in range(40)]
