@@ -55,8 +55,10 @@ def _select(texts: list[bytes | None], window: int) -> Selected:
     new[1:] = (np.diff(starts) != 1) | (lowest[1:] != lowest[:-1])
     heads = np.flatnonzero(new)
     places = np.repeat(first_lowest(heads), np.diff(np.append(heads, len(starts))))
-    near = starts <= places
-    starts, places = starts[near], places[near]
+    # Where words repeat, the same seed comes again after the position that a run has passed.
+    passed = np.flatnonzero(starts > places)
+    for i in range(0, len(passed), PART):
+        places[passed[i : i + PART]] = first_lowest(passed[i : i + PART])
     places, first, runs = np.unique(places, return_index=True, return_counts=True)
     return Selected(words, places, seeds[places], places - starts[first], runs)
 

@@ -57,6 +57,12 @@ def test_passages_around_a_stock_sentence_are_found(spark):
     assert covered(passages(spark, texts)) == covered(plain_passages(texts, WINDOW))
 
 
+def test_repetitive_passages_are_covered_whole(spark):
+    line = "one two three four five six seven eight nine ten "
+    texts = ["x " + "a " * 500 + "y", "a " * 400, line * 40, "z " + line * 30 + "a " * 30, "b " * 11]
+    assert covered(passages(spark, texts)) == covered(plain_passages(texts, WINDOW))
+
+
 def line_texts(seed):
     rng = random.Random(seed)
     lines = [sentence(rng, rng.randrange(1, 60), 50) for _ in range(40)]
