@@ -187,15 +187,14 @@ def _held_earlier(candidates: DataFrame) -> DataFrame:
 def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``start``, ``n_words`` and ``source_doc_id`` of passages that an earlier document holds.
 
-    Passages have at least ``window`` words, which white space separates; matches that
-    touch are one passage. ``source_doc_id`` is the smallest ``doc_id`` among the documents
-    that hold some of its runs of ``window`` words. Passages repeated only within a
-    document, and rows without a ``doc_id``, don't count.
+    Every run of ``window`` words in a passage, which white space separates, is also in
+    ``source_doc_id``, and in no document with a smaller ``doc_id``. Where the source changes,
+    a new passage starts, so passages may overlap. Passages repeated only within a document, and
+    rows without a ``doc_id``, don't count.
     """
     shared = Marks.of(in_several_documents(_seeds(documents, window), "seed"))
-    repeated = _held_earlier(_candidates(_suffixes(documents, shared, window), window)).distinct()
-    order = Window.partitionBy("doc_id", "print").orderBy("start")
-    parted = repeated.withColumn("new", F.coalesce(F.col("start") > F.lag("start").over(order) + window, F.lit(True)).cast("int"))
-    passages = parted.withColumn("passage", F.sum("new").over(order)).groupBy("doc_id", "print", "passage")
-    found = passages.agg(F.min("start").alias("start"), F.max("start").alias("last"), F.min("source").alias("source_doc_id"))
-    return found.select("doc_id", "start", (F.col("last") - F.col("start") + window).alias("n_words"), "source_doc_id")
+    repeated = _held_earlier(_candidates(_suffixes(documents, shared, window), window))
+    order = Window.partitionBy("doc_id", "print", "source").orderBy("start")
+    passages = repeated.withColumn("passage", F.col("start") - F.dense_rank().over(order)).groupBy("doc_id", "print", "source", "passage")
+    found = passages.agg(F.min("start").alias("start"), F.max("start").alias("last"))
+    return found.select("doc_id", "start", (F.col("last") - F.col("start") + window).alias("n_words"), F.col("source").alias("source_doc_id"))

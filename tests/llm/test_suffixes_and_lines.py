@@ -63,6 +63,17 @@ def test_repetitive_passages_are_covered_whole(spark):
     assert covered(passages(spark, texts)) == covered(plain_passages(texts, WINDOW))
 
 
+def test_sources_hold_their_passages(spark):
+    for seed in (1, 2, 3):
+        texts = shared_texts(seed)
+        assert passages(spark, texts) == sorted(plain_passages(texts, WINDOW))
+    rng = random.Random(5)
+    before, middle, after = (sentence(rng, n) for n in (8, 9, 8))
+    # The last text shares its ends with one of the others each, and these two share too little.
+    texts = [f"{before} {middle} x", f"y {middle} {after}", f"{before} {middle} {after}"]
+    assert passages(spark, texts) == [(2, 0, 17, 0), (2, 8, 17, 1)]
+
+
 def line_texts(seed):
     rng = random.Random(seed)
     lines = [sentence(rng, rng.randrange(1, 60), 50) for _ in range(40)]
