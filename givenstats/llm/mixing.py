@@ -21,6 +21,9 @@ from givenstats.llm.learning import fit_in_one_task, labelled_sample
 from givenstats.llm.words import slices
 from givenstats.scratch import staged
 
+#: The log odds of a domain that no labelled document belongs to.
+UNSEEN = -20.0
+
 
 @dataclass
 class DomainModel:
@@ -41,12 +44,19 @@ class DomainModel:
 
 
 def train_domains(documents: DataFrame, labelled: DataFrame, domains: list[str], max_rows: int = 10_000) -> DomainModel:
-    """Learn ``labelled.domain`` from at most ``max_rows`` labelled documents; other domains than ``domains`` are left out."""
+    """Learn ``labelled.domain`` from at most ``max_rows`` labelled documents; other domains than ``domains`` are left out.
+
+    A domain without examples gets a probability near 0, unless all lack them.
+    """
     known = labelled.select("doc_id", (F.array_position(F.lit(domains), F.col("domain")) - 1).alias("domain")).filter("domain >= 0")
 
     def fit(texts: list[bytes | None], labels: np.ndarray) -> DomainModel:
         terms = machine_terms(texts)
-        return DomainModel([train_machine(terms, (labels == i).astype(np.int64)) for i in range(len(domains))])
+        models = [train_machine(terms, (labels == i).astype(np.int64)) for i in range(len(domains))]
+        for i, model in enumerate(models):
+            if not (labels == i).any():
+                model.bias = UNSEEN
+        return DomainModel(models)
 
     return fit_in_one_task(labelled_sample(documents, known, "domain", max_rows), fit)
 

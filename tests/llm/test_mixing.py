@@ -36,3 +36,13 @@ def test_mixed_corpus_has_the_target_shares(spark):
     sums = {r[0]: r[1] for r in mixed.filter("domain is not null and text is not null").groupBy("domain").agg(words).collect()}
     assert abs(sums["farm"] / sum(sums.values()) - 0.6) < 0.05
     assert mixing.mix(docs.limit(0), labelled, {"sea": 0.4, "farm": 0.6}).count() == 0
+
+
+def test_a_domain_without_examples_takes_no_share_of_others(spark):
+    rows = [(i, "boat tide gull reef" if i % 2 else "barn crop plough calf", "sea" if i % 2 else "farm") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, domain string")
+    shares = {"sea": 0.3, "farm": 0.69, "city": 0.01}
+    rates = mixing.mixing_rates(docs, docs, shares).collect()
+    assert all(r.posteriors[2] < 0.001 for r in rates)
+    sea = sum(r.rate for r in rates if r.doc_id % 2)
+    assert abs(sea / sum(r.rate for r in rates) - 0.3) < 0.02
