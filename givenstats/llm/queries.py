@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givenstats.llm import chat, decontamination, line_dedup, mixing, quality, simhash, substring_dedup, suffix_dedup, toxicity, vector_search
+from givenstats.llm import chat, decontamination, line_dedup, mixing, quality, simhash, source_audit, substring_dedup, suffix_dedup, toxicity, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,13 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to repeat each document so that good, poor and toxic texts have their target shares."""
     rates = mixing.mixing_rates(_table(spark, data_dir, "documents"), learnable_labels(spark, data_dir), DOMAIN_SHARES)
     return rates.select("doc_id", "n_words", "posteriors", "rate", "copies")
+
+
+def vocabulary_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their vocabulary, and which terms set each one apart."""
+    return source_audit.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector the number of near ones and the group of near vectors it belongs to."""
+    return vector_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
