@@ -8,15 +8,25 @@ dimension; none gathers rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from givenstats.functions.expressions import INT_MAX, LABEL_MAX_CHARS, SHORT_MAX
 from givenstats.states import STATE_CODES
 
+NAME_REQUIRED = ("nm_code", "nm_label")
+FACT_REQUIRED = ("nm_code", "sex_code", "yob", "total")
 RULES = ("name_fk", "state_fk", "sex_domain", "unique", "not_null", "type_bounds")
 
 
+def _unknown_state() -> Column:
+    return F.col("st_abbr").isNotNull() & ~F.col("st_abbr").isin(*STATE_CODES)
+
+
+def _unknown_sex() -> Column:
+    return F.col("sex_code").isNotNull() & ~F.col("sex_code").isin("F", "M")
+
+
 def check_name_fk(facts: DataFrame, names: DataFrame) -> DataFrame:
     """Fact rows whose code is absent from the name dimension, as often as they occur."""
     return facts.join(names.select("nm_code"), "nm_code", "left_anti")
@@ -24,12 +34,12 @@ def check_name_fk(facts: DataFrame, names: DataFrame) -> DataFrame:
 
 def check_state_fk(facts: DataFrame) -> DataFrame:
     """Fact rows whose state is set but is not one of the 51 codes, compared exactly."""
-    return facts.where(F.col("st_abbr").isNotNull() & ~F.col("st_abbr").isin(*STATE_CODES))
+    return facts.where(_unknown_state())
 
 
 def check_sex_domain(facts: DataFrame) -> DataFrame:
     """Fact rows whose sex is set but is neither 'F' nor 'M'."""
-    return facts.where(F.col("sex_code").isNotNull() & ~F.col("sex_code").isin("F", "M"))
+    return facts.where(_unknown_sex())
 
 
 def check_unique(names: DataFrame) -> DataFrame:
@@ -72,8 +82,8 @@ def check_not_null(
     facts_table: str = "registries",
 ) -> DataFrame:
     """NULL counts per required column: ``table_name, column_name, nulls``; only the fact's state may be NULL."""
-    return _null_counts(names, names_table, ("nm_code", "nm_label")).unionByName(
-        _null_counts(facts, facts_table, ("nm_code", "sex_code", "yob", "total"))
+    return _null_counts(names, names_table, NAME_REQUIRED).unionByName(
+        _null_counts(facts, facts_table, FACT_REQUIRED)
     )
 
 
@@ -86,6 +96,16 @@ def _out_of_range(column: str, bound: int):
     return (c < -bound - 1) | (c > bound)
 
 
+def _fact_bounds() -> list[tuple[str, Column]]:
+    """Fact columns with the condition that a value does not fit."""
+    return [
+        ("sex_code", _too_long("sex_code", 1)),
+        ("st_abbr", _too_long("st_abbr", 2)),
+        ("yob", _out_of_range("yob", SHORT_MAX)),
+        ("total", _out_of_range("total", INT_MAX)),
+    ]
+
+
 def check_type_bounds(
     names: DataFrame,
     facts: DataFrame,
@@ -103,12 +123,6 @@ def check_type_bounds(
         F.lit("nm_label").alias("column_name"),
         F.col("nm_label").alias("bad_value"),
     )
-    checks = [
-        ("sex_code", _too_long("sex_code", 1)),
-        ("st_abbr", _too_long("st_abbr", 2)),
-        ("yob", _out_of_range("yob", SHORT_MAX)),
-        ("total", _out_of_range("total", INT_MAX)),
-    ]
     offending = F.filter(
         F.array(
             *[
@@ -116,7 +130,7 @@ def check_type_bounds(
                     cond,
                     F.struct(F.lit(col).alias("column_name"), F.col(col).cast("string").alias("bad_value")),
                 )
-                for col, cond in checks
+                for col, cond in _fact_bounds()
             ]
         ),
         lambda x: x.isNotNull(),
@@ -132,35 +146,41 @@ def check_type_bounds(
     )
 
 
-def validate_warehouse(
-    names: DataFrame,
-    facts: DataFrame,
-    names_table: str = "names",
-    facts_table: str = "registries",
-) -> DataFrame:
-    """One row per rule: ``rule, violations, passed``, including rules that find nothing."""
-    zero = F.lit(0).cast("bigint")
+def validate_warehouse(names: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row per rule: ``rule, violations, passed``, including rules that find nothing.
 
-    def rows_found(df: DataFrame, rule: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+    The counts are those of the single rules, found together: facts are read once and summed
+    per name code, and only these sums meet the name dimension.
+    """
 
-    def summed(df: DataFrame, column: str, rule: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(column), zero).alias("violations")).select(
-            F.lit(rule).alias("rule"), "violations"
-        )
+    def broken(*conditions: Column) -> Column:
+        return F.sum(sum((F.when(c, 1).otherwise(0) for c in conditions), F.lit(0).cast("bigint")))
 
-    parts = [
-        rows_found(check_name_fk(facts, names), "name_fk"),
-        rows_found(check_state_fk(facts), "state_fk"),
-        rows_found(check_sex_domain(facts), "sex_domain"),
-        summed(check_unique(names), "n_rows", "unique"),
-        summed(check_not_null(names, facts, names_table, facts_table), "nulls", "not_null"),
-        summed(check_type_bounds(names, facts, names_table, facts_table), "n_rows", "type_bounds"),
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.select("rule", "violations", (F.col("violations") == 0).alias("passed"))
+    by_code = facts.groupBy("nm_code").agg(
+        F.count(F.lit(1)).alias("facts"),
+        broken(_unknown_state()).alias("state_fk"),
+        broken(_unknown_sex()).alias("sex_domain"),
+        broken(*(F.col(c).isNull() for c in FACT_REQUIRED)).alias("fact_nulls"),
+        broken(*(condition for _, condition in _fact_bounds())).alias("fact_bounds"),
+    )
+    codes = names.groupBy("nm_code").agg(
+        F.count(F.lit(1)).alias("held"),
+        broken(*(F.col(c).isNull() for c in NAME_REQUIRED)).alias("name_nulls"),
+        broken(_too_long("nm_label", LABEL_MAX_CHARS)).alias("name_bounds"),
+    )
+    met = by_code.join(codes, "nm_code", "full_outer").select(
+        F.when(F.col("held").isNull(), F.col("facts")).alias("name_fk"),
+        "state_fk",
+        "sex_domain",
+        F.when(F.col("nm_code").isNotNull() & (F.col("held") > 1), F.col("held")).alias("unique"),
+        (F.coalesce("fact_nulls", F.lit(0)) + F.coalesce("name_nulls", F.lit(0))).alias("not_null"),
+        (F.coalesce("fact_bounds", F.lit(0)) + F.coalesce("name_bounds", F.lit(0))).alias("type_bounds"),
+    )
+    labels = names.where(F.col("nm_label").isNotNull()).groupBy("nm_label").agg(F.count(F.lit(1)).alias("unique")).where("unique > 1")
+    found = met.unionByName(labels.select("unique"), allowMissingColumns=True)
+    total = found.agg(*(F.coalesce(F.sum(rule), F.lit(0)).alias(rule) for rule in RULES))
+    rows = total.select(F.inline(F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in RULES))))
+    return rows.select("rule", "violations", (F.col("violations") == 0).alias("passed"))
 
 
 class ValidationError(RuntimeError):

@@ -18,6 +18,7 @@ from givenstats.operators.dimensions import BROADCAST_MAX_ROWS, assign_name_code
 from givenstats.operators.reconcile import KEY, reconcile_residuals
 from givenstats.scratch import fresh_dir
 from givenstats.sources.feed_lines import (
+    arrivals,
     classify_feed_lines,
     quarantined,
     stage_classified,
@@ -31,12 +32,13 @@ FACT_COLUMNS = ("nm_code", "sex_code", "yob", "st_abbr", "total")
 
 @dataclass
 class StarSchema:
-    """The tables a build produces; ``quarantine`` is set when the build started from raw lines."""
+    """The tables a build produces; the last two are set when the build started from raw lines."""
 
     names: DataFrame
     registries: DataFrame
     states: DataFrame
     quarantine: DataFrame | None = None
+    deliveries: DataFrame | None = None
 
 
 def labelled_facts(national: DataFrame, state: DataFrame) -> DataFrame:
@@ -45,6 +47,17 @@ def labelled_facts(national: DataFrame, state: DataFrame) -> DataFrame:
     return state_rows.unionByName(reconcile_residuals(national, state))
 
 
+def coded_facts(facts: DataFrame, names: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Labelled facts as they are stored: with name codes and the stored types."""
+    return encode_names(facts, names, max_broadcast_rows).select(
+        "nm_code",
+        "sex_code",
+        F.col("yob").cast("smallint").alias("yob"),
+        "st_abbr",
+        F.col("total").cast("int").alias("total"),
+    )
+
+
 def star_schema(national: DataFrame, state: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> StarSchema:
     """Builds ``names`` and ``registries`` from typed national and state rows.
 
@@ -53,14 +66,7 @@ def star_schema(national: DataFrame, state: DataFrame, max_broadcast_rows: int =
     """
     spark = national.sparkSession
     names = assign_name_codes(national, state)
-    facts = encode_names(labelled_facts(national, state), names, max_broadcast_rows)
-    registries = facts.select(
-        "nm_code",
-        "sex_code",
-        F.col("yob").cast("smallint").alias("yob"),
-        "st_abbr",
-        F.col("total").cast("int").alias("total"),
-    )
+    registries = coded_facts(labelled_facts(national, state), names, max_broadcast_rows)
     return StarSchema(names=names, registries=registries, states=states_dimension(spark))
 
 
@@ -76,6 +82,7 @@ def build_star_schema(lines: DataFrame, stage_dir: str | None = None) -> StarSch
     classified = stage_classified(classify_feed_lines(lines), stage_dir or fresh_dir(spark, "staged-lines"))
     schema = star_schema(valid_national(classified), valid_state(classified))
     schema.quarantine = quarantined(classified)
+    schema.deliveries = arrivals(lines)
     return schema
 
 

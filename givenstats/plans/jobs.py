@@ -17,7 +17,7 @@ from givenstats.operators import constraints as C
 from givenstats.operators import dimensions as D
 from givenstats.operators import reconcile as R
 from givenstats.plans import insights
-from givenstats.plans import batch, maps, reports
+from givenstats.plans import batch, maps, reports, updates
 from givenstats.plans.build import build_star_schema, encode_state_rows
 from givenstats.scratch import fresh_dir
 from givenstats.sources import bulk_text, warehouse
@@ -82,7 +82,7 @@ def check_type_bounds(spark, data_dir):
 
 
 def validate_warehouse(spark, data_dir):
-    return C.validate_warehouse(_names(spark, data_dir), _facts(spark, data_dir), "name_codes", "registry_facts")
+    return C.validate_warehouse(_names(spark, data_dir), _facts(spark, data_dir))
 
 
 # --- feed lines ---------------------------------------------------------------------------
@@ -197,29 +197,61 @@ def refresh_diff(spark, data_dir):
     )
 
 
-def _seed_existing(spark, data_dir, root):
-    """Takes over the stored warehouse (name_codes, registry_facts) as the current version."""
-    return warehouse.publish(
-        spark, root, _names(spark, data_dir), _facts(spark, data_dir), states_dimension(spark), validate=False
-    )
+def _stored(spark, data_dir):
+    """The stored warehouse (name_codes, registry_facts), read where it lies."""
+    return warehouse.Published("stored", _names(spark, data_dir), states_dimension(spark), _facts(spark, data_dir))
 
 
 def refresh_replace(spark, data_dir):
+    return warehouse.table_summary(_refresh(spark, data_dir, "replace"))
+
+
+def refresh_skip(spark, data_dir):
+    return warehouse.table_summary(_refresh(spark, data_dir, "skip"))
+
+
+def _refresh(spark, data_dir, mode):
+    return warehouse.refresh(spark, fresh_dir(spark, "warehouse"), lambda: _fresh_build(spark, data_dir), mode, _stored(spark, data_dir))
+
+
+def ensure_tables(spark, data_dir):
+    """First use of a warehouse: its tables are created, then loaded from the feeds."""
     root = fresh_dir(spark, "warehouse")
-    _seed_existing(spark, data_dir, root)
-    lines = _lines(spark, data_dir)
-    published = warehouse.refresh(
-        spark, root, lambda: build_star_schema(lines, stage_dir=f"{root}/staging/lines"), mode="replace"
+    created = warehouse.table_columns(warehouse.ensure_tables(spark, root)).withColumnRenamed("row_count", "rows_created")
+    loaded = warehouse.refresh(spark, root, lambda: _fresh_build(spark, data_dir), mode="skip")
+    rows = warehouse.table_columns(loaded).select("table_name", "column_name", F.col("row_count").alias("rows_loaded"))
+    return created.join(rows, ["table_name", "column_name"]).select(
+        "table_name", "position", "column_name", "column_type", "rows_created", "rows_loaded"
     )
-    return warehouse.table_summary(published)
 
 
-def refresh_skip(spark, data_dir):
+def _published_feeds(spark, data_dir):
+    """A new warehouse that holds what the feeds give."""
     root = fresh_dir(spark, "warehouse")
-    _seed_existing(spark, data_dir, root)
-    lines = _lines(spark, data_dir)
-    published = warehouse.refresh(spark, root, lambda: build_star_schema(lines), mode="skip")
-    return warehouse.table_summary(published)
+    warehouse.refresh(spark, root, lambda: _fresh_build(spark, data_dir))
+    return root
+
+
+def load_next_year(spark, data_dir):
+    """The fact rows that the waiting delivery adds to the published warehouse."""
+    return updates.load_delivery(spark, _published_feeds(spark, data_dir), table(spark, data_dir, "pending_lines"))
+
+
+def apply_corrections(spark, data_dir):
+    """The name, sex and year keys whose births in no state a later national file corrects."""
+    return updates.apply_corrections(spark, _published_feeds(spark, data_dir), _lines(spark, data_dir))
+
+
+def withdraw_delivery(spark, data_dir):
+    """The facts of the published warehouse once California's file is taken back."""
+    return updates.withdraw_delivery(spark, _published_feeds(spark, data_dir), _lines(spark, data_dir), "CA.TXT").registries
+
+
+def repair_warehouse(spark, data_dir):
+    """The facts of the stored warehouse that can be kept, published with repaired names."""
+    repaired = updates.repair_tables(_names(spark, data_dir), _facts(spark, data_dir))
+    root = fresh_dir(spark, "warehouse")
+    return warehouse.publish(spark, root, repaired.names, repaired.registries, states_dimension(spark), repaired.quarantine).registries
 
 
 def warehouse_is_populated(spark, data_dir):

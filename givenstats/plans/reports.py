@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from givenstats.functions.expressions import format_label, narrow_total, region_key, share_ratio
-from givenstats.operators.dimensions import filter_name_sex
+from givenstats.operators.dimensions import filter_name_sex, lookup_side
 from givenstats.states import STATE_CODES
 
 
@@ -94,7 +94,7 @@ def name_share_by_state(
     rows = facts.where(
         (F.col("sex_code") == F.lit(sex)) & F.col("st_abbr").isin(*_state_codes(exclude))
     ).select("nm_code", "st_abbr", "total")
-    hits = _code_multiplicity(names, name)
+    hits = lookup_side(_code_multiplicity(names, name))
     joined = rows.join(hits, "nm_code", "left")
     summed = joined.groupBy("st_abbr").agg(
         F.sum(F.col("total") * F.col("_mult")).alias("_num"),
@@ -212,23 +212,22 @@ def name_share_by_state_all(
 ) -> DataFrame:
     """Share of every name within its sex in every state: ``state, nm_label, sex_code, prop``.
 
-    Both terms come from one partial sum per state, code and sex; the
-    denominator is that sum again per state and sex, a table of at most a few
-    hundred rows.
+    Facts are read once and summed per state, code and sex. The denominator is the sum of these
+    sums per state and sex, taken before names are joined, so codes without a name count too.
     """
+    everyone = Window.partitionBy("st_abbr", "sex_code")
     partial = (
         facts.where(F.col("st_abbr").isin(*_state_codes(exclude)))
         .groupBy("st_abbr", "nm_code", "sex_code")
         .agg(F.sum("total").alias("_t"))
+        .withColumn("_den", F.sum("_t").over(everyone))
     )
-    denominators = partial.groupBy("st_abbr", "sex_code").agg(F.sum("_t").alias("_den"))
-    numerators = (
+    shares = (
         partial.join(names.select("nm_code", "nm_label"), "nm_code", "inner")
         .groupBy("st_abbr", "nm_label", "sex_code")
-        .agg(F.sum("_t").alias("_num"))
+        .agg(F.sum("_t").alias("_num"), F.max("_den").alias("_den"))
     )
-    joined = numerators.join(denominators, ["st_abbr", "sex_code"], "inner")
-    return _with_state_name(joined, states).select(
+    return _with_state_name(shares, states).select(
         region_key("st_name").alias("state"),
         "nm_label",
         "sex_code",

@@ -82,6 +82,11 @@ def member_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
+def arrivals(lines: DataFrame) -> DataFrame:
+    """``member, received_at``: when each delivered file arrived, by the latest of its lines."""
+    return lines.groupBy("member").agg(F.max("received_at").alias("received_at"))
+
+
 def feed_filter(feeds: Sequence[str]):
     """A predicate selecting the members of the given feeds, in a form Parquet can push down."""
     member = F.col("member")
@@ -119,7 +124,7 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
     text = strip_carriage_return("line")
     staged = (
         lines.where(feed_filter(feeds))
-        .select("member", "line_no", "line", "received_at", feed.alias("feed"), text.alias("_text"))
+        .select("member", "line_no", "line", "received_at", feed.alias("feed"), text.alias("_text"), year_from_member("member").alias("_member_yob"))
         .where(F.col("_text") != "")
     )
     fields = csv_fields("_text")
@@ -135,7 +140,7 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
         F.when(n_fields < F.when(is_national, 3).otherwise(5), F.lit("fields"))
         .when(~is_national & ~((state == "") | state.isin(*STATE_CODES)), F.lit("state"))
         .when(~sex.isin("F", "M"), F.lit("sex"))
-        .when(F.when(is_national, year_from_member("member").isNull()).otherwise(~digits_within(year, SHORT_MAX)), F.lit("year"))
+        .when(F.when(is_national, F.col("_member_yob").isNull()).otherwise(~digits_within(year, SHORT_MAX)), F.lit("year"))
         .when(~fits_label(name), F.lit("name"))
         .when(~digits_within(count, INT_MAX), F.lit("count"))
     )
@@ -147,7 +152,7 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
         "line",
         name.alias("_name"),
         sex.alias("_sex"),
-        F.when(is_national, year_from_member("member"))
+        F.when(is_national, F.col("_member_yob"))
         .otherwise(year.try_cast("smallint"))
         .alias("_yob"),
         F.when(~is_national & (state != ""), state).alias("_state"),

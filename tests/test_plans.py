@@ -28,3 +28,14 @@ def test_share_scans_the_fact_table_once(spark, small_dir):
 def test_top_names_per_state_limits_before_the_shuffle(spark, small_dir):
     text = plan(jobs.top_names_each_state(spark, small_dir))
     assert "WindowGroupLimit" in text
+
+
+def test_shares_of_all_names_and_the_rules_scan_the_fact_table_once(spark, small_dir):
+    for job in (jobs.name_share_by_state_all, jobs.validate_warehouse):
+        assert plan(job(spark, small_dir)).count("registry_facts.parquet") == 1, job.__name__
+
+
+def test_a_skipped_refresh_writes_nothing(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    rows = {r.table_name: r.row_count for r in jobs.refresh_skip(spark, small_dir).collect()}
+    assert rows["states"] == 51 and rows["names"] > 0 and not list(tmp_path.iterdir())

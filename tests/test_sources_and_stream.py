@@ -1,7 +1,10 @@
 """ZIP and loose-file deliveries, and the streaming ingest, against the batch build."""
 
+import datetime as dt
 import zipfile
 
+from pyspark.sql import functions as F
+
 from fixture import GOLDEN_FILES, feed_lines
 from givenstats.plans.build import build_star_schema
 from givenstats.scratch import fresh_dir
@@ -33,18 +36,73 @@ def test_zip_delivery_reads_like_the_lines(spark, tmp_path):
     assert len(facts) == 17 and sum(r.total for r in facts) == 149
 
 
-def test_stream_matches_batch_and_survives_restart(spark):
+def landed(spark, lines, landing, name):
+    lines.write.parquet(f"{landing}/{name}")
+    return feed_line_stream(spark, f"{landing}/*")
+
+
+def facts(frame):
+    return sorted(frame.collect(), key=str)
+
+
+def test_stream_matches_batch_after_every_wave(spark):
     base = fresh_dir(spark, "test-stream")
-    lines = feed_lines(spark)
-    landing = f"{base}/landing"
-    national = lines.where("member LIKE 'yob%'")
-    state = lines.where("member NOT LIKE 'yob%'")
-    national.write.parquet(f"{landing}/a")
-    ingest = FeedIngest(root=f"{base}/ingest")
-    ddl = "member string, line_no bigint, line string, archive string, received_at timestamp_ntz"
-    ingest.start(feed_line_stream(spark, f"{landing}/*", ddl)).awaitTermination()
-    state.write.parquet(f"{landing}/b")
-    lines.where("member = 'CA.TXT'").write.parquet(f"{landing}/c")  # the same lines delivered again
-    ingest.start(feed_line_stream(spark, f"{landing}/*", ddl)).awaitTermination()
-    got = sorted(ingest.published(spark).registries.collect(), key=str)
-    assert got == sorted(build_star_schema(lines).registries.collect(), key=str)
+    lines, landing = feed_lines(spark), f"{base}/landing"
+    later = feed_lines(spark, {"yob2000_r2.txt": ["Ada,F,41", "Ada,F,41", "Ada,X,1"], "NV.TXT": [",F,2000,Ada,3"]})
+    waves = [lines.where("member LIKE 'yob%'"), lines.where("member NOT LIKE 'yob%'"), lines.where("member = 'CA.TXT'").unionByName(later)]
+    ingest, received = FeedIngest(root=f"{base}/ingest"), waves[0].limit(0)
+    for i, wave in enumerate(waves):
+        received = received.unionByName(wave)
+        published = ingest.catch_up(landed(spark, wave, landing, f"wave-{i}"))
+        built = build_star_schema(received)
+        assert facts(published.registries) == facts(built.registries)
+        assert facts(published.names.select("nm_code", "nm_label")) == facts(built.names.select("nm_code", "nm_label"))
+
+
+def arrival(spark, day, files):
+    return feed_lines(spark, files).withColumn("received_at", F.lit(dt.datetime(2017, 1, day)).cast("timestamp_ntz"))
+
+
+def changes(ingest, spark):
+    return sorted(((r.received_at.day, r.nm_label, r.sex_code, r.yob, r.old_residual, r.new_residual) for r in ingest.residual_changes(spark).collect()))
+
+
+def test_each_arrival_tells_what_it_changes(spark):
+    base = fresh_dir(spark, "test-changes")
+    arrivals = [
+        arrival(spark, 1, {"yob2000.txt": ["Ada,F,40", "Bea,F,9", "Cy,M,5"]}),
+        arrival(spark, 2, {"CA.TXT": ["CA,F,2000,Ada,25", "CA,F,2001,Ada,3", "CA,M,2000,Cy,5"]}),
+        arrival(spark, 3, {"yob2000_b.txt": ["Ada,F,30", "Ada,F,30"], "yob2001.txt": ["Ada,F,3"]}),
+        arrival(spark, 4, {"NY.TXT": ["NY,F,2000,Ada,50", "NY,F,2000,Bea,0"]}),
+    ]
+    wanted = [
+        (1, "Ada", "F", 2000, 0, 40),
+        (1, "Bea", "F", 2000, 0, 9),
+        (1, "Cy", "M", 2000, 0, 5),
+        (2, "Ada", "F", 2000, 40, 15),
+        (2, "Cy", "M", 2000, 5, 0),
+        (3, "Ada", "F", 2000, 15, 25),
+        (4, "Ada", "F", 2000, 25, 0),
+    ]
+    # One batch for each arrival, with a repeated delivery; then all arrivals in one batch; then an arrival in two batches.
+    one = FeedIngest(root=f"{base}/one")
+    for i, lines in enumerate([*arrivals, arrivals[1]]):
+        one.start(landed(spark, lines, f"{base}/landing-one", f"a{i}")).awaitTermination()
+    assert changes(one, spark) == wanted
+    whole = FeedIngest(root=f"{base}/whole")
+    everything = arrivals[0].unionByName(arrivals[1]).unionByName(arrivals[2]).unionByName(arrivals[3])
+    whole.start(landed(spark, everything, f"{base}/landing-whole", "a")).awaitTermination()
+    assert changes(whole, spark) == wanted
+    split = FeedIngest(root=f"{base}/split")
+    for i, lines in enumerate([everything.where("received_at < '2017-01-03' OR line LIKE '%30%' AND line_no = 10"), everything.where("received_at >= '2017-01-03'")]):
+        split.start(landed(spark, lines, f"{base}/landing-split", f"a{i}")).awaitTermination()
+    assert changes(split, spark) == wanted
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    ingest = FeedIngest(root=fresh_dir(spark, "test-replay"))
+    first, second = arrival(spark, 1, {"yob2000.txt": ["Ada,F,40"]}), arrival(spark, 2, {"CA.TXT": ["CA,F,2000,Ada,25"]})
+    for batch_id, lines in ((0, first), (1, second), (1, second)):
+        ingest.process_batch(lines, batch_id)
+    assert changes(ingest, spark) == [(1, "Ada", "F", 2000, 0, 40), (2, "Ada", "F", 2000, 40, 15)]
+    assert sorted(r.total for r in ingest.publish(spark).registries.collect()) == [15, 25]
