@@ -7,12 +7,15 @@ spread over tasks, and each task streams one member line by line through
 random access to the archive. Lines therefore never pass through the Spark driver
 and no task holds a whole archive. A deflated member cannot be split, so one
 member is decompressed by one task; everything after that is repartitioned.
-Loose files are read the same way, as one member each.
+Loose files are read the same way, as one member each. A member goes by its file
+name; folders inside an archive do not count.
+
+Lines leave the tasks as bytes and are decoded by Spark, which sets aside the lines
+that are not text in the expected encoding instead of altering them.
 """
 
 from __future__ import annotations
 
-import io
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -22,22 +25,26 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MEMBER_SCHEMA = "archive string, path string, member string"
-LINE_SCHEMA = "archive string, member string, line_no bigint, line string"
+from givenstats.functions.expressions import classify_member
+
+MEMBER_SCHEMA = "archive string, path string, entry string, member string"
+LINE_SCHEMA = "archive string, member string, line_no bigint, bytes binary"
 
 _BATCH_LINES = 8192
 
 
-def _open(path: str):
-    """Opens a file of any Hadoop-style URI for random access, on an executor."""
+def file_system(path: str):
+    """The file system of a path or of any Hadoop-style URI, and the path within it."""
     from pyarrow import fs
 
     if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return fs.LocalFileSystem().open_input_file(local)
-    filesystem, inner = fs.FileSystem.from_uri(path)
+        path = "/" + path[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
+def _open(path: str):
+    """Opens a file for random access, on an executor."""
+    filesystem, inner = file_system(path)
     return filesystem.open_input_file(inner)
 
 
@@ -56,21 +63,19 @@ def _list_members(skip_suffix: str):
                         for info in archive.infolist():
                             if info.is_dir() or (skip_suffix and info.filename.endswith(skip_suffix)):
                                 continue
-                            rows.append((name, path, info.filename))
+                            rows.append((name, path, info.filename, _base_name(info.filename)))
                 elif not (skip_suffix and name.endswith(skip_suffix)):
-                    rows.append((None, path, name))
-            yield pd.DataFrame(rows, columns=["archive", "path", "member"])
+                    rows.append((None, path, None, name))
+            yield pd.DataFrame(rows, columns=["archive", "path", "entry", "member"])
 
     return run
 
 
-def _split_lines(stream) -> Iterator[str]:
+def _split_lines(stream) -> Iterator[bytes]:
     """Lines of a byte stream split on LF only, so CRLF files keep their carriage return."""
-    text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="")
-    pending = ""
-    for chunk in iter(lambda: text.read(1 << 20), ""):
-        pending += chunk
-        parts = pending.split("\n")
+    pending = b""
+    for chunk in iter(lambda: stream.read(1 << 20), b""):
+        parts = (pending + chunk).split(b"\n")
         pending = parts.pop()
         yield from parts
     if pending:
@@ -78,35 +83,37 @@ def _split_lines(stream) -> Iterator[str]:
 
 
 def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive", "member", "line_no", "bytes"]
     for batch in batches:
-        for archive_name, path, member in zip(batch["archive"], batch["path"], batch["member"]):
+        for archive_name, path, entry, member in zip(batch["archive"], batch["path"], batch["entry"], batch["member"]):
             with _open(path) as handle:
                 if archive_name is None:
                     source, archive = handle, None
                 else:
                     archive = zipfile.ZipFile(handle)
-                    source = archive.open(member)
+                    source = archive.open(entry)
                 rows, line_no = [], 0
                 for line in _split_lines(source):
                     line_no += 1
                     rows.append((archive_name, member, line_no, line))
                     if len(rows) >= _BATCH_LINES:
-                        yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
+                        yield pd.DataFrame(rows, columns=columns)
                         rows = []
                 if rows:
-                    yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
+                    yield pd.DataFrame(rows, columns=columns)
                 if archive is not None:
                     archive.close()
 
 
-def read_delivery_lines(
-    spark: SparkSession, path: str, skip_suffix: str = ".pdf", glob: str | None = None
+def read_delivery(
+    spark: SparkSession, path: str, skip_suffix: str = ".pdf", glob: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Every line of every member of the ZIP archives and loose files under ``path``.
 
-    Returns ``archive, member, line_no, line`` (``archive`` NULL for loose
-    files), with ``line_no`` counting from 1 within each member; members ending
-    in ``skip_suffix`` are left out.
+    Returns ``archive, member, line_no, line, undecoded``: ``archive`` is NULL for loose files, and
+    ``line_no`` counts from 1 within each member; members ending in ``skip_suffix`` are left out. A
+    line that is not well-formed UTF-8 has its bytes in ``undecoded`` and no ``line``. Files in another
+    encoding that extends ASCII are read whole by naming that ``encoding``.
     """
     ship_by_value(sys.modules[__name__])
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -114,8 +121,28 @@ def read_delivery_lines(
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path).select("path")
     members = files.mapInPandas(_list_members(skip_suffix), MEMBER_SCHEMA)
-    spread = members.repartition("path", "member")
-    return spread.mapInPandas(_read_members, LINE_SCHEMA)
+    spread = members.repartition("path", "entry")
+    lines = spread.mapInPandas(_read_members, LINE_SCHEMA)
+    if encoding.upper() == "UTF-8":
+        text = F.col("bytes").cast("string")
+        text = F.when(F.is_valid_utf8(text), text)
+    else:
+        text = F.decode("bytes", encoding)
+    return lines.select("archive", "member", "line_no", text.alias("line"), F.when(text.isNull(), F.col("bytes")).alias("undecoded"))
+
+
+def read_delivery_lines(
+    spark: SparkSession, path: str, skip_suffix: str = ".pdf", glob: str | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
+    """The decoded lines of a delivery: ``archive, member, line_no, line``; see ``undecoded_lines`` for the others."""
+    return read_delivery(spark, path, skip_suffix, glob, encoding).where("undecoded IS NULL").drop("undecoded")
+
+
+def undecoded_lines(delivery: DataFrame) -> DataFrame:
+    """The lines of ``read_delivery`` to set aside: ``member, feed, position, line_hex``, with their bytes in hexadecimal."""
+    return delivery.where("undecoded IS NOT NULL").select(
+        "member", classify_member("member").alias("feed"), F.col("line_no").alias("position"), F.hex("undecoded").alias("line_hex")
+    )
 
 
 def ship_by_value(module) -> None:

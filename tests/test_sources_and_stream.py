@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixture import GOLDEN_FILES, feed_lines
 from givenstats.plans.build import build_star_schema
 from givenstats.scratch import fresh_dir
-from givenstats.sources.archives import read_delivery_lines, with_arrival
+from givenstats.sources.archives import read_delivery, read_delivery_lines, undecoded_lines, with_arrival
 from givenstats.streaming import FeedIngest, feed_line_stream
 
 
@@ -36,6 +36,24 @@ def test_zip_delivery_reads_like_the_lines(spark, tmp_path):
     assert len(facts) == 17 and sum(r.total for r in facts) == 149
 
 
+def test_lines_in_another_encoding_are_set_aside_unaltered(spark, tmp_path):
+    # A made-up delivery with a name in ISO-8859-1, one in UTF-8, and a byte sequence that is neither.
+    with zipfile.ZipFile(tmp_path / "names.zip", "w") as archive:
+        archive.writestr("2017/", "")
+        archive.writestr("2017/yob2017.txt", b"Zo\xeb,F,5\r\n\nZo\xc3\xab,F,6\nAda,F,7")
+        archive.writestr("2017/more/CA.TXT", b"CA,F,2017,Zo\xed\xa0\x80,5\n")
+        archive.writestr("2017/notes.pdf", b"\xff")
+    delivery = read_delivery(spark, str(tmp_path))
+    aside = sorted(map(tuple, undecoded_lines(delivery).collect()))
+    assert aside == [("CA.TXT", "state", 1, b"CA,F,2017,Zo\xed\xa0\x80,5".hex().upper()), ("yob2017.txt", "national", 1, b"Zo\xeb,F,5\r".hex().upper())]
+    lines = read_delivery_lines(spark, str(tmp_path))
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(2, ""), (3, "Zoë,F,6"), (4, "Ada,F,7")]
+    built = build_star_schema(with_arrival(lines))
+    assert sorted((r.yob, r.total) for r in built.registries.collect()) == [(2017, 6), (2017, 7)]
+    western = read_delivery_lines(spark, str(tmp_path), encoding="ISO-8859-1")
+    assert {r.line for r in western.where("member = 'yob2017.txt' AND line_no = 1").collect()} == {"Zoë,F,5\r"}
+
+
 def landed(spark, lines, landing, name):
     lines.write.parquet(f"{landing}/{name}")
     return feed_line_stream(spark, f"{landing}/*")
