@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from givenstats.llm.passages import Marks, place_key, text_print, with_print
+from givenstats.llm.passages import Marks, place_key, text_print, unused_names, with_print
 from givenstats.llm.words import SPACED, cut_words, mix, run_hashes, slices
 from givenstats.scratch import staged
 
@@ -254,7 +254,8 @@ def remove_repeated_lines(documents: DataFrame, shingle: int = SHINGLE, similari
 
     A document that loses all its words goes. One that had none before stays.
     """
-    repeats = repeated_lines(documents, shingle, similarity).groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_list("line").alias("_lines"))
-    joined = documents.join(repeats, (documents["doc_id"] == F.col("_id")) & (text_print(documents) == F.col("_print")), "left")
-    kept = joined.withColumn("text", F.arrow_udf(_kept_lines, "string")(documents["text"], "_lines"))
-    return kept.filter(F.col("_lines").isNull() | F.col("text").rlike(r"\S")).select(documents.columns)
+    own, own_print, gone = unused_names(documents, "_id", "_print", "_lines")
+    repeats = repeated_lines(documents, shingle, similarity).groupBy(F.col("doc_id").alias(own), F.col("print").alias(own_print)).agg(F.collect_list("line").alias(gone))
+    joined = documents.join(repeats, (documents["doc_id"] == F.col(own)) & (text_print(documents) == F.col(own_print)), "left")
+    kept = joined.withColumn("text", F.arrow_udf(_kept_lines, "string")(documents["text"], gone))
+    return kept.filter(F.col(gone).isNull() | F.col("text").rlike(r"\S")).select(documents.columns)

@@ -8,6 +8,7 @@ gradient steps that keep rates at 0 or more.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 
 from givenstats.llm.factorization import FactorizationModel, machine_terms, train_machine
 from givenstats.llm.learning import fit_in_one_task, labelled_sample
+from givenstats.llm.passages import unused_names
 from givenstats.llm.words import slices
 from givenstats.scratch import staged
 
+_log = logging.getLogger(__name__)
+
 #: The log odds of a domain that no labelled document belongs to.
 UNSEEN = -20.0
 
@@ -73,34 +77,44 @@ def _matrix(posteriors: pa.Array, domains: int) -> np.ndarray:
     return posteriors.flatten().to_numpy(zero_copy_only=False).reshape(-1, domains)
 
 
-def _domain_words(weighed: DataFrame, steps: np.ndarray, domains: int) -> np.ndarray:
-    """The expected words of each domain at the rates after ``steps``."""
+def _domain_words(weighed: DataFrame, steps: np.ndarray, domains: int) -> tuple[np.ndarray, np.ndarray]:
+    """The expected words of each domain at the rates after ``steps``, and how they answer to a further step.
+
+    The answer is a matrix: what one more of a domain's step takes from the words of each domain,
+    over the documents whose rate is not 0.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(domains)
+        total = np.zeros((domains + 1, domains))
         for batch in batches:
-            posteriors = _matrix(batch["posteriors"], domains)
-            total += (batch["n_words"].to_numpy() * _rates(posteriors, steps)) @ posteriors
-        yield pa.record_batch({"domain": np.arange(domains), "words": total})
+            posteriors, words = _matrix(batch["posteriors"], domains), batch["n_words"].to_numpy()
+            rates = _rates(posteriors, steps)
+            total[0] += (words * rates) @ posteriors
+            total[1:] += (posteriors.T * (words * (rates > 0))) @ posteriors
+        yield pa.record_batch({"place": np.arange(total.size), "sum": total.ravel()})
 
-    sums = weighed.select("n_words", "posteriors").mapInArrow(add, "domain bigint, words double").groupBy("domain").agg(F.sum("words"))
-    return np.array([words for _, words in sorted(map(tuple, sums.collect()))] or [0.0] * domains)
+    sums = weighed.select("n_words", "posteriors").mapInArrow(add, "place bigint, sum double").groupBy("place").agg(F.sum("sum"))
+    found = np.array([value for _, value in sorted(map(tuple, sums.collect()))] or np.zeros((domains + 1) * domains)).reshape(domains + 1, domains)
+    return found[0], found[1:]
 
 
 def fit_steps(weighed: DataFrame, shares: list[float], max_steps: int = 40, tolerance: float = 0.001) -> np.ndarray:
     """Projected gradient steps that bring the domains to ``shares`` of all words.
 
-    A domain's error counts relative to its size, so that small domains meet their targets as
-    well as large ones. The steps hold one number per domain each and give every
-    document its rate, which no step has to store. They end once all domains are within
-    ``tolerance`` of their targets, relative to all words, or after ``max_steps``.
+    The gradient is scaled by how the domains' words answer to a step, as domains overlap. The
+    steps hold one number per domain each and give every document its rate, which no step
+    has to store. They end once every domain is within ``tolerance`` of its own target, or after
+    ``max_steps``; targets that cannot be met, such as a domain that no document belongs to,
+    are logged.
     """
     steps = np.zeros((0, len(shares)))
-    size = words = _domain_words(weighed, steps, len(shares))
-    target = np.array(shares) * size.sum()
-    while len(steps) < max_steps and np.abs(words - target).max() > tolerance * size.sum():
-        steps = np.vstack([steps, (words - target) / np.maximum(size, 1e-9)])
-        words = _domain_words(weighed, steps, len(shares))
+    words, answer = _domain_words(weighed, steps, len(shares))
+    target = np.array(shares) * words.sum()
+    while (missed := np.abs(words - target) > tolerance * target).any() and len(steps) < max_steps:
+        steps = np.vstack([steps, np.linalg.lstsq(answer, words - target)[0]])
+        words, answer = _domain_words(weighed, steps, len(shares))
+    for i in np.flatnonzero(missed):
+        _log.warning("domain %d has %.0f words instead of %.0f", i, words[i], target[i])
     return steps
 
 
@@ -127,8 +141,13 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, shares: dict[str, fl
 
 
 def mix(documents: DataFrame, labelled: DataFrame, shares: dict[str, float], max_rows: int = 10_000) -> DataFrame:
-    """The documents, with all their columns, each as often as its rate asks for."""
+    """The documents, with all their columns, each as often as its rate asks for.
+
+    Null and empty texts have no words; they stay about once, as no domain's share depends on them.
+    Rows without a ``doc_id`` are told apart by their texts.
+    """
     rates = mixing_rates(documents, labelled, shares, max_rows).filter("copies > 0")
-    copies = rates.select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), F.col("copies").alias("_copies")).distinct()
-    joined = documents.join(copies, documents["doc_id"].eqNullSafe(F.col("_id")) & F.xxhash64(documents["text"]).eqNullSafe(F.col("_print")))
-    return joined.select(*documents.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    own, own_print, copies, copy = unused_names(documents, "_id", "_print", "_copies", "_copy")
+    wanted = rates.select(F.col("doc_id").alias(own), F.col("print").alias(own_print), F.col("copies").alias(copies)).distinct()
+    joined = documents.join(wanted, documents["doc_id"].eqNullSafe(F.col(own)) & F.xxhash64(documents["text"]).eqNullSafe(F.col(own_print)))
+    return joined.select(*documents.columns, F.explode(F.sequence(F.lit(1), copies)).alias(copy)).drop(copy)

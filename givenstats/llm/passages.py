@@ -41,6 +41,13 @@ def in_several_documents(places: DataFrame, key: str) -> DataFrame:
     return spread.filter("first < last").select(key)
 
 
+def unused_names(documents: DataFrame, *names: str) -> list[str]:
+    """The names, each made longer until no column of the documents has it."""
+    taken = {c.lower() for c in documents.columns}
+    longer = max(map(len, taken), default=0) + 1
+    return [name.ljust(longer, "_") if name in taken else name for name in names]
+
+
 def text_print(documents: DataFrame) -> Column:
     """32 bits that tell apart texts which share a ``doc_id``."""
     return F.shiftrightunsigned(F.xxhash64(documents["doc_id"], documents["text"]), 32)

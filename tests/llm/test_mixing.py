@@ -13,13 +13,29 @@ def test_steps_reach_the_targets(spark):
     posteriors = rng.dirichlet([0.3, 0.1, 0.2], 500)
     words = rng.integers(0, 900, 500)
     weighed = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(words, posteriors)], "n_words bigint, posteriors array<double>")
-    steps = mixing.fit_steps(weighed.repartition(4), [0.2, 0.5, 0.3], max_steps=200)
+    steps = mixing.fit_steps(weighed.repartition(4), [0.2, 0.5, 0.3])
     rates = mixing._rates(posteriors, steps)
     assert (rates >= 0).all()
-    assert np.allclose((words * rates) @ posteriors / words.sum(), [0.2, 0.5, 0.3], atol=0.0015)
+    assert np.allclose((words * rates) @ posteriors / words.sum(), [0.2, 0.5, 0.3], rtol=0.001)
     assert len(mixing.fit_steps(weighed.limit(0), [0.2, 0.5, 0.3])) == 0
 
 
+def test_small_targets_are_met_as_closely_as_large_ones(spark):
+    rng = np.random.default_rng(2)
+    posteriors = np.vstack([rng.dirichlet([9, 0.5, 0.5], 800), rng.dirichlet([0.5, 4, 4], 200)])
+    words = rng.integers(1, 900, 1000)
+    weighed = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(words, posteriors)], "n_words bigint, posteriors array<double>")
+    rates = mixing._rates(posteriors, mixing.fit_steps(weighed, [0.94, 0.02, 0.04]))
+    assert (rates >= 0).all() and np.allclose((words * rates) @ posteriors / words.sum(), [0.94, 0.02, 0.04], rtol=0.001)
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(i, "boat tide gull reef " * 3, i, 2 * i, 3, 4, "sea") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id int, _print int, _copies int, _copy int, domain string")
+    mixed = mixing.mix(docs, docs.limit(0), {"sea": 1.0})
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == sorted(rows)
+
+
 def test_mixed_corpus_has_the_target_shares(spark):
     rng = random.Random(1)
     kinds = {"sea": "boat tide gull reef".split(), "farm": "barn crop plough calf".split()}

@@ -109,3 +109,13 @@ def test_repeated_lines_agree_with_all_pairs(spark):
         left = None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in expected)
         assert kept.get(i, "gone") == (left if not (text or "").split() or left.split() else "gone")
     assert line_dedup.remove_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    # Made-up texts whose columns are named like those the work needs.
+    line = "one two three four five six seven"
+    rows = [(1, f"{line}\nother words here", "a", 1, "x"), (2, f"{line}\nmore", "b", 2, "y"), (3, line, "c", 3, "z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id string, _PRINT int, _lines string")
+    kept = line_dedup.remove_repeated_lines(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (2, "more", "b", 2, "y")]
