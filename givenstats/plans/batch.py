@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from givenstats.functions.expressions import narrow_total, region_key, share_ratio
 from givenstats.plans.maps import rescale_fill
 from givenstats.plans.reports import state_name_totals
+from givenstats.scratch import staged
 from givenstats.states import STATE_CODES
 
 DEFAULT_MIN_YEAR = 1880
@@ -186,8 +187,11 @@ def report_requests(
     """All logged requests of the six report kinds in one job, in one long table.
 
     Columns are the union of the reports' columns (see ``OUTPUT_COLUMNS``);
-    each row fills those of its report kind.
+    each row fills those of its report kind. Every report sums facts, so these are
+    summed and stored once, and all kinds start from the sums.
     """
+    sums = facts.groupBy("nm_code", "sex_code", "yob", "st_abbr").agg(F.sum("total").alias("total"))
+    facts = staged(sums, "fact-sums")
     state_reqs = _requests(requests, ("count_by_state", "share_by_state", "count_map", "share_map")).select(
         "request_id", "report", "nm_label", "sex_code"
     )

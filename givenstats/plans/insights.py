@@ -1,4 +1,4 @@
-"""What names tell: ranks, state coverage, likely birth years, names typical of a state, yearly changes and spellings."""
+"""What names tell: ranks, coverage, likely birth years and sex, habits of states, yearly changes, forecasts and spellings."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from givenstats.scratch import staged
 from givenstats.states import STATE_CODES
 
 
@@ -131,3 +132,112 @@ def name_variants(national: DataFrame, state: DataFrame) -> DataFrame:
     keyed = totals.withColumn("variant_key", F.arrow_udf(_plain_spellings, "string")("nm_label"))
     counted = keyed.withColumn("spellings", F.count("*").over(Window.partitionBy("variant_key")))
     return counted.where("spellings > 1").select("variant_key", "nm_label", "spellings", "national_total", "state_total", "pending")
+
+
+def names_changing_sex(facts: DataFrame, names: DataFrame) -> DataFrame:
+    """Decades in which a name passed from mostly girls to mostly boys or back: ``nm_label, decade, from_sex, to_sex, female, male``.
+
+    Decades without the name, or with as many girls as boys, are passed over. Only labelled names, sexes
+    F and M, years from 1880 and positive counts are used.
+    """
+    valid = facts.where("sex_code IN ('F', 'M') AND yob >= 1880 AND total > 0").withColumn("decade", (F.col("yob") - F.col("yob") % 10).cast("int"))
+    per_code = valid.groupBy("nm_code", "decade").agg(*(F.sum(F.when(F.col("sex_code") == sex, F.col("total")).otherwise(0)).alias(c) for sex, c in (("F", "female"), ("M", "male"))))
+    labels = names.where(F.col("nm_label").isNotNull()).select("nm_code", "nm_label")
+    sums = per_code.join(labels, "nm_code").groupBy("nm_label", "decade").agg(F.sum("female").alias("female"), F.sum("male").alias("male"))
+    decided = sums.where("female <> male").withColumn("to_sex", F.when(F.col("female") > F.col("male"), "F").otherwise("M"))
+    before = F.lag("to_sex").over(Window.partitionBy("nm_label").orderBy("decade"))
+    return decided.withColumn("from_sex", before).where("from_sex <> to_sex").select("nm_label", "decade", "from_sex", "to_sex", "female", "male")
+
+
+def state_similarity(facts: DataFrame, names: DataFrame) -> DataFrame:
+    """How alike any two states name their children: ``state_a, state_b, overlap, shared_names``.
+
+    ``overlap`` sums the smaller of the two states' shares over all names, girls' and boys' apart: 1 if
+    both name alike, 0 if they have no name in common. Only labelled names, positive counts and known
+    states are used.
+    """
+    valid = facts.where((F.col("total") > 0) & F.col("st_abbr").isin(*STATE_CODES))
+    per_code = valid.groupBy("nm_code", "sex_code", "st_abbr").agg(F.sum("total").alias("total"))
+    labels = names.where(F.col("nm_label").isNotNull()).select("nm_code", "nm_label")
+    sums = per_code.join(labels, "nm_code").groupBy("nm_label", "sex_code", "st_abbr").agg(F.sum("total").alias("total"))
+    births = sums.groupBy("st_abbr").agg(F.sum("total").alias("births"))
+    shares = sums.join(births, "st_abbr").select("nm_label", "sex_code", F.struct("st_abbr", (F.col("total") / F.col("births")).alias("share")).alias("state"))
+    # A name has at most 51 states, so its pairs are bounded whatever the number of facts.
+    states = shares.groupBy("nm_label", "sex_code").agg(F.array_sort(F.collect_list("state")).alias("states"))
+    pairs = states.select(F.posexplode("states").alias("i", "a"), "states").select("a", F.explode(F.expr("slice(states, i + 2, 51)")).alias("b"))
+    common = pairs.groupBy(F.col("a.st_abbr").alias("state_a"), F.col("b.st_abbr").alias("state_b")).agg(
+        F.sum(F.least("a.share", "b.share")).alias("overlap"), F.count(F.lit(1)).alias("shared_names")
+    )
+    known = births.select(F.col("st_abbr").alias("state_a"), F.explode(F.array(*map(F.lit, STATE_CODES))).alias("state_b"))
+    every = known.where("state_a < state_b").join(births.select(F.col("st_abbr").alias("state_b")), "state_b", "left_semi")
+    return every.join(common, ["state_a", "state_b"], "left").fillna(0, ["overlap", "shared_names"]).select("state_a", "state_b", "overlap", "shared_names")
+
+
+def _areas(national: DataFrame, state: DataFrame) -> DataFrame:
+    """Lines per ``area``, ``yob`` and name: the whole country by the national lines, each known state by its own."""
+    columns = ["yob", "nm_label", "total"]
+    rows = national.select(F.lit("US").alias("area"), *columns).unionByName(state.where(F.col("st_abbr").isNotNull()).select(F.col("st_abbr").alias("area"), *columns))
+    return rows.groupBy("area", "yob", "nm_label").agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total"))
+
+
+def preview_delivery(stored: tuple[DataFrame, DataFrame], pending: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """What a waiting delivery brings to each area and year, against the year before.
+
+    Both arguments are the national and the state lines. Columns ``area, yob, lines, total, previous_total, names,
+    new_names, missing_names``: ``new_names`` were never stored for the area, ``missing_names`` were stored for the
+    year before and are not delivered now. An area that delivers nothing has zeros.
+    """
+    old, new = _areas(*stored), _areas(*pending)
+    years = pending[0].select("yob").union(pending[1].select("yob")).distinct()
+    grid = years.withColumn("area", F.explode(F.array(F.lit("US"), *map(F.lit, STATE_CODES))))
+    known = old.select("area", "nm_label").distinct().withColumn("known", F.lit(True))
+    previous = old.select("area", (F.col("yob") + 1).cast("smallint").alias("yob"), "nm_label", F.col("total").alias("previous_total")).join(years, "yob", "left_semi")
+    met = new.join(known, ["area", "nm_label"], "left").join(previous, ["area", "yob", "nm_label"], "full_outer")
+    delivered = F.col("lines").isNotNull()
+    counts = met.groupBy("area", "yob").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("total").alias("total"),
+        F.sum("previous_total").alias("previous_total"),
+        F.count_if(delivered).alias("names"),
+        F.count_if(delivered & F.col("known").isNull()).alias("new_names"),
+        F.count_if(~delivered).alias("missing_names"),
+    )
+    found = ["lines", "total", "previous_total", "names", "new_names", "missing_names"]
+    return grid.join(counts, ["area", "yob"], "left").fillna(0, found).select("area", "yob", *found)
+
+
+#: Weights that the latest year may have in a forecast, and the number of years that decide between them.
+LATEST_WEIGHTS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+TRIAL_YEARS = 5
+
+
+def forecast_next_year(counts: DataFrame) -> DataFrame:
+    """How often each name will be given next year, and what the same method said for the last known year.
+
+    ``counts`` holds ``nm_label, sex_code, yob, total``. The forecast is a mean of all earlier years in which each
+    year weighs less than the one after it by a fixed factor. The factor is the one that came closest in the
+    ``TRIAL_YEARS`` before the year to forecast. Columns ``nm_label, sex_code, yob, previous, actual, forecast``.
+    """
+    last = counts.agg(F.max("yob")).first()[0]
+    if last is None:
+        last = 0
+    targets = F.sequence(F.greatest(F.col("yob").cast("int"), F.lit(last - TRIAL_YEARS)), F.lit(last + 1))
+    age = F.col("target") - F.col("yob")
+    forecasts = [F.sum(F.when(age > 0, F.col("total") * w * F.pow(F.lit(1 - w), age - 1)).otherwise(0.0)).alias(f"at_{i}") for i, w in enumerate(LATEST_WEIGHTS)]
+    tried = counts.withColumn("target", F.explode(targets)).groupBy("nm_label", "sex_code", "target").agg(
+        F.sum(F.when(age == 0, F.col("total")).otherwise(0)).alias("actual"),
+        F.sum(F.when(age == 1, F.col("total")).otherwise(0)).alias("previous"),
+        F.min("yob").alias("first"),
+        *forecasts,
+    )
+    tried = staged(tried.where("first < target").drop("first"), "forecasts")
+    weights = range(len(LATEST_WEIGHTS))
+    missed = tried.where(F.col("target") <= last).groupBy("target").agg(*(F.sum(F.abs(F.col(f"at_{i}") - F.col("actual"))).alias(f"missed_{i}") for i in weights))
+    # At most one row per trial year, each counting for the later years to forecast.
+    later = missed.withColumn("yob", F.explode(F.array(F.lit(last), F.lit(last + 1)))).where(F.col("target").between(F.col("yob") - TRIAL_YEARS, F.col("yob") - 1))
+    best = later.groupBy("yob").agg(F.array_min(F.array(*(F.struct(F.sum(f"missed_{i}"), F.lit(i).alias("weight")) for i in weights)))["weight"].alias("weight"))
+    rows = tried.where(F.col("target") >= last).withColumnRenamed("target", "yob").join(best, "yob", "left")
+    forecast = F.get(F.array(*(f"at_{i}" for i in weights)), F.coalesce("weight", F.lit(len(LATEST_WEIGHTS) // 2)))
+    return rows.select(
+        "nm_label", "sex_code", F.col("yob").cast("smallint").alias("yob"), "previous", F.when(F.col("yob") == last, F.col("actual")).alias("actual"), forecast.alias("forecast")
+    )

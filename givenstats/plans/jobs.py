@@ -408,3 +408,22 @@ def name_variants(spark, data_dir):
         for old, new in zip(loaded, waiting)
     ]
     return insights.name_variants(*feeds)
+
+
+def names_changing_sex(spark, data_dir):
+    return insights.names_changing_sex(_facts(spark, data_dir), _names(spark, data_dir))
+
+
+def state_similarity(spark, data_dir):
+    return insights.state_similarity(_facts(spark, data_dir), _names(spark, data_dir))
+
+
+def preview_next_year(spark, data_dir):
+    """What the delivery that waits, ``pending_lines``, would bring to each state and to the country."""
+    return insights.preview_delivery(_valid_feeds(spark, data_dir), _valid_feeds(spark, data_dir, "pending_lines"))
+
+
+def forecast_next_year(spark, data_dir):
+    """Forecasts from the national counts in force."""
+    lines = _lines(spark, data_dir)
+    return insights.forecast_next_year(updates.counts_in_force(FL.parse_national_feed(lines), FL.arrivals(lines)))

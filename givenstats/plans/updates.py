@@ -39,6 +39,13 @@ def load_delivery(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame
     return warehouse.append(spark, root, new, facts, quarantined(classified), deliveries)
 
 
+def counts_in_force(national: DataFrame, received: DataFrame) -> DataFrame:
+    """``nm_label, sex_code, yob, total``: the national count of each key by the file received last that carries it."""
+    by_member = national.groupBy(*KEY, "member").agg(F.sum("total").alias("total"))
+    latest = F.max(F.struct("received_at", "member", "total")).alias("latest")
+    return by_member.join(received, "member").groupBy(*KEY).agg(latest).select(*KEY, "latest.total")
+
+
 def corrected_residuals(national: DataFrame, state: DataFrame, received: DataFrame) -> DataFrame:
     """Keys that several files count nationally: ``nm_label, sex_code, yob, member, old_residual, new_residual``.
 

@@ -106,4 +106,4 @@ def test_ingest_of_documents_only_and_of_a_line_delivered_twice(spark, tmp_path)
     ingest = FeedIngest(f"{tmp_path}/feed")
     ingest.process_batch(batch_of([("readme.pdf", 1, "%PDF", None, "2020-01-01")]), 0)
     ingest.process_batch(batch_of([("yob2000.txt", 1, "Ada,F,5", None, f"2020-01-0{d}") for d in (1, 2)]), 1)
-    assert [(r.yob, r.total) for r in ingest.published(spark).registries.collect()] == [(2000, 5)]
+    assert [(r.yob, r.total) for r in ingest.publish(spark).registries.collect()] == [(2000, 5)]
