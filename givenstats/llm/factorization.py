@@ -75,9 +75,11 @@ def train_machine(
     l2: float = 0.0001,
     least_documents: int = 3,
     least_value: float = 1.0,
+    weight: float = 1.0,
 ) -> FactorizationModel:
     """Fit weights and vectors by gradient steps that shrink with each term's past gradients.
 
+    Errors on texts of the kind count ``weight`` times, which finds more of a rare kind.
     Unless both labels, 0 and 1, occur, every text scores 0.5.
     """
     if len(np.unique(labels)) < 2:
@@ -95,6 +97,7 @@ def train_machine(
             scaled = v * x[:, None]
             total = scaled.sum(0)
             error = logistic(model.bias + model.weights[at] @ x + (total @ total - (scaled**2).sum()) / 2) - labels[i]
+            error *= weight if labels[i] else 1.0
             step = error * x + l2 * model.weights[at]
             past_w[at] += step**2
             model.weights[at] -= rate * step / np.sqrt(past_w[at])
