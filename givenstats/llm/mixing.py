@@ -103,14 +103,17 @@ def fit_steps(weighed: DataFrame, shares: list[float], max_steps: int = 40, tole
 
     The gradient is scaled by how the domains' words answer to a step, as domains overlap. The
     steps hold one number per domain each and give every document its rate, which no step
-    has to store. They end once every domain is within ``tolerance`` of its own target, or after
-    ``max_steps``; targets that cannot be met, such as a domain that no document belongs to,
-    are logged.
+    has to store. They end once every domain is within ``tolerance`` of its own target, once three steps
+    in a row have brought the domains no nearer, or after ``max_steps``. Targets that cannot be met,
+    such as a domain that no document belongs to, are logged.
     """
     steps = np.zeros((0, len(shares)))
     words, answer = _domain_words(weighed, steps, len(shares))
     target = np.array(shares) * words.sum()
-    while (missed := np.abs(words - target) > tolerance * target).any() and len(steps) < max_steps:
+    least, idle = np.inf, 0
+    while (missed := np.abs(words - target) > tolerance * target).any() and len(steps) < max_steps and idle < 3:
+        error = (np.abs(words - target) / np.maximum(target, 1)).sum()
+        least, idle = (error, 0) if error < 0.999 * least else (least, idle + 1)
         steps = np.vstack([steps, np.linalg.lstsq(answer, words - target)[0]])
         words, answer = _domain_words(weighed, steps, len(shares))
     for i in np.flatnonzero(missed):
