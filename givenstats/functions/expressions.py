@@ -23,7 +23,8 @@ def _col(c) -> Column:
 
 def strip_carriage_return(line) -> Column:
     """Removes one trailing carriage return, as left by CRLF line ends."""
-    return F.regexp_replace(_col(line), "\r\\z", "")
+    line = _col(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def csv_fields(line) -> Column:
@@ -49,19 +50,12 @@ def csv_fields(line) -> Column:
 def digits_within(field, max_value: int) -> Column:
     """True when ``field`` is ASCII digits whose value is at most ``max_value``.
 
-    Compares digit strings rather than casting, so arbitrarily long inputs
-    neither overflow nor raise under ANSI mode.
+    Only digits that surely fit 64 bits once leading zeros go are converted, so
+    arbitrarily long inputs neither overflow nor raise under ANSI mode.
     """
     field = _col(field)
-    limit = str(max_value)
-    significant = F.regexp_replace(field, "\\A0+(?=[0-9])", "")
-    return (
-        field.rlike("\\A[0-9]+\\z")
-        & (
-            (F.length(significant) < len(limit))
-            | ((F.length(significant) == len(limit)) & (significant <= F.lit(limit)))
-        )
-    )
+    plain = field.rlike(f"\\A0*[0-9]{{1,{len(str(max_value))}}}\\z")
+    return plain & (field.try_cast("bigint") <= max_value)
 
 
 def fits_label(field, max_chars: int = LABEL_MAX_CHARS) -> Column:
@@ -72,8 +66,7 @@ def fits_label(field, max_chars: int = LABEL_MAX_CHARS) -> Column:
 
 def year_from_member(member) -> Column:
     """The last run of four digits with a character on each side, as SMALLINT; NULL if none."""
-    digits = F.regexp_extract(_col(member), "(?s)\\A.+([0-9]{4}).+\\z", 1)
-    return F.when(digits != "", digits.cast("smallint"))
+    return F.regexp_extract(_col(member), "(?s)\\A.+([0-9]{4}).+\\z", 1).try_cast("smallint")
 
 
 def classify_member(member) -> Column:

@@ -187,15 +187,15 @@ def report_requests(
     """All logged requests of the six report kinds in one job, in one long table.
 
     Columns are the union of the reports' columns (see ``OUTPUT_COLUMNS``);
-    each row fills those of its report kind. Every report sums facts, so these are
-    summed and stored once, and all kinds start from the sums.
+    each row fills those of its report kind. All reports but
+    the trends sum over the years, so these sums are taken and stored once for all of them.
     """
-    sums = facts.groupBy("nm_code", "sex_code", "yob", "st_abbr").agg(F.sum("total").alias("total"))
-    facts = staged(sums, "fact-sums")
+    sums = facts.groupBy("nm_code", "sex_code", "st_abbr").agg(F.sum("total").alias("total"))
+    sums = staged(sums, "state-sums")
     state_reqs = _requests(requests, ("count_by_state", "share_by_state", "count_map", "share_map")).select(
         "request_id", "report", "nm_label", "sex_code"
     )
-    metrics = _state_metrics(state_reqs, facts, names, states, exclude)
+    metrics = _state_metrics(state_reqs, sums, names, states, exclude)
     counts = metrics.where(F.col("report") == "count_by_state").select("request_id", "report", "state", "st_abbr", "total")
     shares = metrics.where(F.col("report") == "share_by_state").select("request_id", "report", "state", "st_abbr", "prop")
     count_maps = _map_requests(
@@ -213,7 +213,7 @@ def report_requests(
         "prop",
     )
     trends = trend_requests(requests, facts, names).withColumn("report", F.lit("trend"))
-    tops = _top_names(requests, facts, names, states)
+    tops = _top_names(requests, sums, names, states)
     parts = [counts, shares, count_maps, share_maps, trends, tops]
     result = _shape(parts[0])
     for part in parts[1:]:

@@ -118,16 +118,20 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
     yob, st_abbr, total, reason, line``. ``reason`` is NULL for a loadable line
     and otherwise names the first check it fails (see ``REASONS``); typed
     values are filled only for loadable lines and ``line`` only for the others,
-    so the de-duplication shuffle carries compact rows.
+    so stored lines are compact.
     """
     feed = classify_member("member")
     text = strip_carriage_return("line")
     staged = (
+        # Copies of a line meet before it is parsed, which also spreads a feed that comes in few files.
         lines.where(feed_filter(feeds))
+        .repartition("member", "line_no")
         .select("member", "line_no", "line", "received_at", feed.alias("feed"), text.alias("_text"), year_from_member("member").alias("_member_yob"))
         .where(F.col("_text") != "")
+        # A column of its own, so that a line is split once however many fields are read.
+        .withColumn("_fields", csv_fields("_text"))
     )
-    fields = csv_fields("_text")
+    fields = F.col("_fields")
     is_national = F.col("feed") == NATIONAL
     n_fields = F.size(fields)
     state = F.get(fields, 0)
@@ -174,8 +178,8 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
         F.when(~ok, F.col("line")).alias("line"),
     )
     # Rows sharing a member and line number are whole copies of one line, so a
-    # hash distinct over the compact typed row removes them: it keeps one row per
-    # line and, unlike first() over strings, needs no sort.
+    # hash distinct over the compact typed row removes them: it keeps one row per line,
+    # needs no further shuffle and, unlike first() over strings, no sort.
     return typed.distinct()
 
 
