@@ -56,3 +56,21 @@ def test_rows_with_one_id_or_none(spark):
     rows = [(2, text), (2, text), (2, "x " + text), (None, text), (3, text)]
     kept = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string"), WINDOW).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in kept) == [(0, 0), (2, 0), (2, 0), (2, 0), (3, 30)]
+
+
+def test_a_passage_twice_in_one_document(spark):
+    rng = random.Random(3)
+    part, more = sentence(rng, 30), sentence(rng, 20)
+    # The second text holds more than the first one does, twice; so do two rows that share an id.
+    twice = f"{part} {more} x {part} {more}"
+    rows = [(1, f"{part} y"), (2, twice), (3, f"a {part} {more}"), (3, f"b {part} {more}"), (4, f"c {twice}")]
+    kept = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string"), WINDOW).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in kept) == [(1, 0), (2, 60), (3, 50), (3, 50), (4, 101)]
+
+
+def test_paths_without_branches_are_brought_together(spark):
+    rng = random.Random(6)
+    shared = sentence(rng, 400, 10_000)
+    frame = spark.createDataFrame([(i, shared) for i in range(5)] + [(9, sentence(rng, 50))], "doc_id int, text string")
+    found = substring_dedup.repeated_passages(frame, WINDOW).collect()
+    assert sorted((r.doc_id, r.start, r.length) for r in found) == [(i, 0, 400) for i in range(1, 5)]
