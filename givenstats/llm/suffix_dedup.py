@@ -14,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from givenstats.llm.passages import SEED_WORDS, Marks, in_several_documents, lowest_seeds, with_print
 from givenstats.llm.words import SPACED, Words, cut_words, run_hashes, slices
+from givenstats.scratch import staged
 
 WINDOW = 50
 #: Suffixes that are written out at a time.
@@ -148,40 +148,34 @@ def _within_reach(suffixes: pa.Table, reach: np.ndarray, window: int) -> pa.Reco
 
 
 def _candidates(suffixes: DataFrame, window: int) -> DataFrame:
-    """The runs of ``window`` words whose words from the selected position on also follow a neighbour's; equal runs are in one partition."""
+    """The runs of ``window`` words whose words from the selected position on also follow a neighbour's.
+
+    Suffixes are dealt to tasks by their order, so those of a frequent seed spread over many. What the
+    first and the last suffix of a task share with the next task's is not known; all their runs are taken.
+    """
     kind = suffixes.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, reach = None, 0
+        last, reach = None, window
         for batch in filter(len, batches):
             table = pa.Table.from_batches([batch] if last is None else [last, batch])
             common = np.concatenate([[reach], _common(_matrix(table["right"]))])
             last, reach = batch.slice(len(batch) - 1), common[-1]
             yield _within_reach(table.slice(0, len(table) - 1), np.maximum(common[:-1], common[1:]), window)
         if last is not None:
-            yield _within_reach(pa.Table.from_batches([last]), np.array([reach]), window)
+            yield _within_reach(pa.Table.from_batches([last]), np.array([window]), window)
 
-    ordered = suffixes.repartition("seed").sortWithinPartitions("seed", "right")
+    ordered = suffixes.repartitionByRange("seed", "right", "doc_id", "print", "start").sortWithinPartitions("seed", "right")
     return ordered.mapInArrow(compare, f"seed bigint, doc_id {kind}, print bigint, start bigint, digest bigint")
 
 
 def _held_earlier(candidates: DataFrame) -> DataFrame:
     """The runs that a smaller ``doc_id`` holds too, with the smallest as ``source``."""
-    kind = candidates.schema["doc_id"].dataType.simpleString()
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holder = None
-        for batch in filter(len, batches):
-            table = pa.Table.from_batches([batch] if holder is None else [holder, batch]).combine_chunks()
-            new = np.ones(len(table), bool)
-            new[1:] = np.any([np.diff(table[c].to_numpy()) != 0 for c in ("digest", "seed")], axis=0)
-            first = np.maximum.accumulate(np.where(new, np.arange(len(table)), 0))
-            holder = table.slice(first[-1], 1).to_batches()[0]
-            table = table.select(["doc_id", "print", "start"]).append_column("source", table["doc_id"].take(pa.array(first)))
-            yield from table.filter(pc.not_equal(table["doc_id"], table["source"])).to_batches()
-
-    ordered = candidates.sortWithinPartitions("digest", "seed", "doc_id")
-    return ordered.mapInArrow(find, f"doc_id {kind}, print bigint, start bigint, source {kind}")
+    candidates = staged(candidates, "shared-runs")
+    holders = candidates.groupBy("seed", "digest").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+    # Stored first, so that Spark knows their size and moves the runs only if it must.
+    holders = staged(holders.filter("source < last").drop("last"), "first-holders")
+    return candidates.join(holders, ["seed", "digest"]).filter("doc_id > source").select("doc_id", "print", "start", "source")
 
 
 def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
