@@ -36,6 +36,9 @@ SKIP = "skip"
 # Reasons a line is quarantined, in the order the checks apply.
 REASONS = ("fields", "state", "sex", "year", "name", "count")
 
+#: Lines that a task parses, so that its memory does not grow with the feed.
+LINES_PER_TASK = 100_000
+
 NATIONAL_COLUMNS = ("member", "line_no", "nm_label", "sex_code", "yob", "total")
 STATE_COLUMNS = ("member", "line_no", "nm_label", "sex_code", "yob", "st_abbr", "total")
 
@@ -111,21 +114,28 @@ def stage_classified(classified: DataFrame, folder: str) -> DataFrame:
     return classified.sparkSession.read.parquet(folder)
 
 
-def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STATE)) -> DataFrame:
+def task_count(n_lines: int) -> int:
+    """How many tasks share so many lines."""
+    return n_lines // LINES_PER_TASK + 1
+
+
+def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STATE), n_lines: int | None = None) -> DataFrame:
     """Parses and checks every non-blank line of the chosen feeds, once per line.
 
     Output columns: ``member, line_no, feed, received_at, nm_label, sex_code,
     yob, st_abbr, total, reason, line``. ``reason`` is NULL for a loadable line
     and otherwise names the first check it fails (see ``REASONS``); typed
     values are filled only for loadable lines and ``line`` only for the others,
-    so stored lines are compact.
+    so stored lines are compact. The lines are counted first, unless ``n_lines`` tells
+    about how many there are.
     """
+    tasks = task_count(lines.count() if n_lines is None else n_lines)
     feed = classify_member("member")
     text = strip_carriage_return("line")
     staged = (
         # Copies of a line meet before it is parsed, which also spreads a feed that comes in few files.
         lines.where(feed_filter(feeds))
-        .repartition("member", "line_no")
+        .repartition(tasks, "member", "line_no")
         .select("member", "line_no", "line", "received_at", feed.alias("feed"), text.alias("_text"), year_from_member("member").alias("_member_yob"))
         .where(F.col("_text") != "")
         # A column of its own, so that a line is split once however many fields are read.
