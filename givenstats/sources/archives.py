@@ -19,8 +19,11 @@ from __future__ import annotations
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,25 +85,22 @@ def _split_lines(stream) -> Iterator[bytes]:
         yield pending
 
 
-def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["archive", "member", "line_no", "bytes"]
+def _read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for archive_name, path, entry, member in zip(batch["archive"], batch["path"], batch["entry"], batch["member"]):
+        for archive_name, path, entry, member in zip(*(batch[c].to_pylist() for c in ("archive", "path", "entry", "member"))):
             with _open(path) as handle:
                 if archive_name is None:
                     source, archive = handle, None
                 else:
                     archive = zipfile.ZipFile(handle)
                     source = archive.open(entry)
-                rows, line_no = [], 0
-                for line in _split_lines(source):
-                    line_no += 1
-                    rows.append((archive_name, member, line_no, line))
-                    if len(rows) >= _BATCH_LINES:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=columns)
+                before = 0
+                for lines in batched(_split_lines(source), _BATCH_LINES):
+                    n = len(lines)
+                    named = [pa.repeat(pa.scalar(name, pa.string()), n) for name in (archive_name, member)]
+                    numbers = pa.array(np.arange(before + 1, before + n + 1))
+                    yield pa.RecordBatch.from_arrays([*named, numbers, pa.array(lines, pa.binary())], ["archive", "member", "line_no", "bytes"])
+                    before += n
                 if archive is not None:
                     archive.close()
 
@@ -121,8 +121,9 @@ def read_delivery(
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path).select("path")
     members = files.mapInPandas(_list_members(skip_suffix), MEMBER_SCHEMA)
-    spread = members.repartition("path", "entry")
-    lines = spread.mapInPandas(_read_members, LINE_SCHEMA)
+    # The list is tiny next to the lines it stands for: dealt out by its size, it would all go to one task.
+    spread = members.repartition(max(1, members.count()))
+    lines = spread.mapInArrow(_read_members, LINE_SCHEMA)
     if encoding.upper() == "UTF-8":
         text = F.col("bytes").cast("string")
         text = F.when(F.is_valid_utf8(text), text)
