@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from givenstats.operators.dimensions import dense_codes
+from givenstats.operators.dimensions import BROADCAST_MAX_ROWS, dense_codes
 from givenstats.operators.reconcile import KEY
 from givenstats.plans.build import coded_facts
 from givenstats.scratch import path_exists, staged
 from givenstats.sources import warehouse
-from givenstats.sources.feed_lines import arrivals, classify_feed_lines, quarantined, valid_state
+from givenstats.sources.feed_lines import arrivals, classify_feed_lines, quarantined, task_count, valid_state
 from givenstats.states import states_dimension
 from givenstats.streaming import residuals
 
@@ -70,7 +70,7 @@ class FeedIngest:
     def _read(self, spark: SparkSession, table: str) -> DataFrame:
         """A stored table; without any batch yet, or with batches that had nothing to store, it is empty."""
         schemas = {
-            "lines": classify_feed_lines(spark.createDataFrame([], FEED_LINES_DDL)).schema,
+            "lines": classify_feed_lines(spark.createDataFrame([], FEED_LINES_DDL), n_lines=0).schema,
             "sums": T.StructType.fromDDL(f"nm_label string, sex_code string, {residuals.SUMS}, yob smallint"),
             "changes": T.StructType.fromDDL(CHANGES_DDL),
         }
@@ -87,21 +87,29 @@ class FeedIngest:
         """Stores the batch's new lines and what they do to the residuals of their keys."""
         spark = batch.sparkSession
         # A line that is delivered twice is one line, whenever its copies arrive.
-        fresh = classify_feed_lines(batch).dropDuplicates(["member", "line_no"])
+        members = staged(batch.groupBy("member").agg(F.count(F.lit(1)).alias("lines")), "batch-members")
+        n_lines = members.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+        fresh = classify_feed_lines(batch, n_lines=n_lines).dropDuplicates(["member", "line_no"])
         earlier = self._read(spark, "lines").where(F.col("batch_id") < batch_id).select("member", "line_no")
-        earlier = earlier.join(batch.select("member").distinct(), "member", "left_semi")
+        earlier = earlier.join(members, "member", "left_semi")
+        if n_lines <= BROADCAST_MAX_ROWS:  # then only the lines that come again are shuffled, not all earlier ones
+            earlier = earlier.join(F.broadcast(batch.select("member", "line_no")), ["member", "line_no"], "left_semi")
         fresh = fresh.join(earlier, ["member", "line_no"], "left_anti")
         self._write(fresh.sortWithinPartitions("member", "line_no"), "lines", batch_id)
-        self._follow(spark, batch_id)
+        self._follow(spark, batch_id, task_count(n_lines))
         if self.publish_each_batch:
             self.publish(spark)
 
-    def _follow(self, spark: SparkSession, batch_id: int) -> None:
+    def _follow(self, spark: SparkSession, batch_id: int, tasks: int) -> None:
         """Renews the sums of the keys that a stored batch names, and records how their residuals change."""
-        sums = staged(residuals.arrival_sums(self._read(spark, "lines").where(F.col("batch_id") == batch_id)), "arrival-sums")
-        years = [r.yob for r in sums.select("yob").distinct().collect()]
-        known = _latest(self._read(spark, "sums").where((F.col("batch_id") < batch_id) & F.col("yob").isin(years)))
-        touched = known.join(sums.select(*KEY).distinct(), KEY, "left_semi")
+        # Dealt out by key once, the lines are summed and followed where they are.
+        lines = self._read(spark, "lines").where((F.col("batch_id") == batch_id) & F.col("reason").isNull())
+        sums = residuals.arrival_sums(lines.select(*KEY, "received_at", "feed", "total", "reason").repartition(tasks, *KEY))
+        earlier, touched = self._read(spark, "sums").where(F.col("batch_id") < batch_id), None
+        if not earlier.isEmpty():
+            sums = staged(sums, "arrival-sums")
+            years = [r.yob for r in sums.select("yob").distinct().collect()]
+            touched = _latest(earlier.where(F.col("yob").isin(years)).join(sums.select(*KEY).distinct(), KEY, "left_semi"))
         after = staged(residuals.followed(touched, sums), "followed-sums")
         self._write(after.where("last").select("nm_label", "sex_code", "state_sum", "nationals", "yob"), "sums", batch_id, "yob")
         changed = after.where("old_residual <> new_residual")
@@ -112,9 +120,14 @@ class FeedIngest:
 
         An arrival that two batches share counts as one.
         """
-        found = self._read(spark, "changes").groupBy("received_at", *KEY)
-        whole = found.agg(F.min_by("old_residual", "batch_id").alias("old_residual"), F.max_by("new_residual", "batch_id").alias("new_residual"))
-        return whole.where("old_residual <> new_residual")
+        found = self._read(spark, "changes")
+        batches = found.groupBy("received_at").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        shared = staged(batches.where("first < last").select("received_at"), "shared-arrivals")
+        whole = found.join(shared, "received_at", "left_semi").groupBy("received_at", *KEY).agg(
+            F.min_by("old_residual", "batch_id").alias("old_residual"), F.max_by("new_residual", "batch_id").alias("new_residual")
+        )
+        single = found.join(shared, "received_at", "left_anti").select(*whole.columns)
+        return single.unionByName(whole.where("old_residual <> new_residual"))
 
     def publish(self, spark: SparkSession) -> warehouse.Published:
         """Publishes names and registries as all stored lines give them."""

@@ -42,15 +42,17 @@ def _residual() -> Column:
     )
 
 
-def followed(kept: DataFrame, arrivals: DataFrame) -> DataFrame:
+def followed(kept: DataFrame | None, arrivals: DataFrame) -> DataFrame:
     """Every arrival of every key with the sums up to it, and the residual before and after it.
 
-    ``kept`` has one row of sums per key known before. ``last`` marks the row with a key's sums to keep.
+    ``kept`` has one row of sums per key known before, and is None if there is no such key. ``last`` marks the row with a key's sums to keep.
     """
-    start = kept.select(*KEY, F.lit(None).cast("timestamp_ntz").alias("received_at"), "state_sum", "nationals")
+    if kept is not None:
+        start = kept.select(*KEY, F.lit(None).cast("timestamp_ntz").alias("received_at"), "state_sum", "nationals")
+        arrivals = start.unionByName(arrivals)
     order = Window.partitionBy(*KEY).orderBy("received_at")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = start.unionByName(arrivals).select(
+    sums = arrivals.select(
         *KEY,
         "received_at",
         F.sum("state_sum").over(so_far).alias("state_sum"),
