@@ -39,6 +39,11 @@ REASONS = ("fields", "state", "sex", "year", "name", "count")
 #: Lines that a task parses, so that its memory does not grow with the feed.
 LINES_PER_TASK = 100_000
 
+#: Spark deals rows out to this many parsing tasks without holding them in memory first (its default
+#: spark.shuffle.sort.bypassMergeThreshold). More tasks are made only once each has MOST_LINES_PER_TASK.
+UNBUFFERED_TASKS = 200
+MOST_LINES_PER_TASK = 5_000_000
+
 NATIONAL_COLUMNS = ("member", "line_no", "nm_label", "sex_code", "yob", "total")
 STATE_COLUMNS = ("member", "line_no", "nm_label", "sex_code", "yob", "st_abbr", "total")
 
@@ -119,6 +124,11 @@ def task_count(n_lines: int) -> int:
     return n_lines // LINES_PER_TASK + 1
 
 
+def parsing_tasks(n_lines: int) -> int:
+    """How many tasks parse so many lines, such that neither they nor the tasks that deal lines out to them need much memory."""
+    return max(min(task_count(n_lines), UNBUFFERED_TASKS), n_lines // MOST_LINES_PER_TASK + 1)
+
+
 def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STATE), n_lines: int | None = None) -> DataFrame:
     """Parses and checks every non-blank line of the chosen feeds, once per line.
 
@@ -129,7 +139,7 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
     so stored lines are compact. The lines are counted first, unless ``n_lines`` tells
     about how many there are.
     """
-    tasks = task_count(lines.count() if n_lines is None else n_lines)
+    tasks = parsing_tasks(lines.count() if n_lines is None else n_lines)
     feed = classify_member("member")
     text = strip_carriage_return("line")
     staged = (

@@ -31,6 +31,12 @@ def test_more_lines_are_parsed_by_more_tasks(spark, monkeypatch):
     assert len(parsed) == 1000 and len({r.task for r in parsed}) == 11
 
 
+def test_a_long_feed_is_dealt_out_without_holding_it_in_memory(spark):
+    assert [FL.parsing_tasks(n) for n in (0, 1_000_000, 50_000_000, 500_000_000, 2_000_000_000)] == [1, 11, 200, 200, 401]
+    parsed = FL.classify_feed_lines(made_up_lines(spark, 10), n_lines=50_000_000)
+    assert parsed.rdd.getNumPartitions() <= int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def test_a_first_arrival_is_dealt_out_by_key_once(spark):
     parsed = FL.classify_feed_lines(made_up_lines(spark, 10)).localCheckpoint()
     after = residuals.followed(None, residuals.arrival_sums(parsed.repartition(3, *KEY)))
