@@ -113,9 +113,9 @@ def stage_classified(classified: DataFrame, folder: str) -> DataFrame:
 
     Every consumer of the lines (dictionary, state rows, state sums, residuals,
     quarantine) then reads this compact table instead of re-parsing and
-    re-shuffling the raw feed.
+    re-shuffling the raw feed. Files are kept short, as Spark packs few of them into one task.
     """
-    classified.write.mode("overwrite").partitionBy("feed").parquet(folder)
+    classified.write.mode("overwrite").option("maxRecordsPerFile", LINES_PER_TASK).partitionBy("feed").parquet(folder)
     return classified.sparkSession.read.parquet(folder)
 
 

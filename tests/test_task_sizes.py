@@ -37,6 +37,14 @@ def test_a_long_feed_is_dealt_out_without_holding_it_in_memory(spark):
     assert parsed.rdd.getNumPartitions() <= int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
 
 
+def test_parsed_lines_are_stored_in_short_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FL, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(FL, "UNBUFFERED_TASKS", 2)
+    stored = FL.stage_classified(FL.classify_feed_lines(made_up_lines(spark, 1000)), str(tmp_path / "lines"))
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 100
+
+
 def test_a_first_arrival_is_dealt_out_by_key_once(spark):
     parsed = FL.classify_feed_lines(made_up_lines(spark, 10)).localCheckpoint()
     after = residuals.followed(None, residuals.arrival_sums(parsed.repartition(3, *KEY)))
