@@ -197,10 +197,11 @@ def classify_feed_lines(lines: DataFrame, feeds: Sequence[str] = (NATIONAL, STAT
         "reason",
         F.when(~ok, F.col("line")).alias("line"),
     )
-    # Rows sharing a member and line number are whole copies of one line, so a
-    # hash distinct over the compact typed row removes them: it keeps one row per line,
-    # needs no further shuffle and, unlike first() over strings, no sort.
-    return typed.distinct()
+    # Rows sharing a member and line number are whole copies of one line. One sort within the task
+    # finds them: with first() over a string Spark sorts the rows, where distinct() would hold them in two
+    # hash tables. As the sort begins with the feed, storing the lines by feed needs no other.
+    keys = ["feed", "member", "line_no", *(c for c in typed.columns if c not in ("feed", "member", "line_no", "reason"))]
+    return typed.groupBy(*keys).agg(F.first("reason").alias("reason")).select(*typed.columns)
 
 
 def valid_national(classified: DataFrame) -> DataFrame:

@@ -37,6 +37,14 @@ def test_a_long_feed_is_dealt_out_without_holding_it_in_memory(spark):
     assert parsed.rdd.getNumPartitions() <= int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
 
 
+def test_copies_of_a_line_are_found_by_one_sort_and_no_hash_table(spark):
+    lines = made_up_lines(spark, 10)
+    parsed = FL.classify_feed_lines(lines.unionByName(lines))
+    explained = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(parsed._jdf.queryExecution(), "simple")
+    assert "HashAggregate" not in explained and explained.count("Sort [feed") == 1
+    assert sorted(r.line_no for r in parsed.collect()) == list(range(1, 11))
+
+
 def test_parsed_lines_are_stored_in_short_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(FL, "LINES_PER_TASK", 100)
     monkeypatch.setattr(FL, "UNBUFFERED_TASKS", 2)
