@@ -178,23 +178,10 @@ def feed_name_trend(spark, data_dir):
 
 def refresh_diff(spark, data_dir):
     """Per name, sex, year and state: stored totals against a fresh build, where they differ."""
-    keys = ["nm_label", "sex_code", "yob", "st_abbr"]
-    old = (
-        D.facts_with_labels(_facts(spark, data_dir), _names(spark, data_dir))
-        .groupBy(F.col("nm_label"), F.col("sex_code"), F.col("yob").cast("int").alias("yob"), F.col("st_abbr"))
-        .agg(F.sum("total").alias("old_total"))
-    )
-    schema = _fresh_build(spark, data_dir)
-    new = (
-        schema.registries.join(schema.names, "nm_code", "inner")
-        .groupBy(F.col("nm_label"), F.col("sex_code"), F.col("yob").cast("int").alias("yob"), F.col("st_abbr"))
-        .agg(F.sum(F.col("total").cast("bigint")).alias("new_total"))
-    )
-    cond = [old[k].eqNullSafe(new[k]) for k in keys]
-    joined = old.join(new, cond, "full_outer")
-    return joined.where(~F.col("old_total").eqNullSafe(F.col("new_total"))).select(
-        *[F.coalesce(old[k], new[k]).alias(k) for k in keys], "old_total", "new_total"
-    )
+    facts, schema = _facts(spark, data_dir), _fresh_build(spark, data_dir)
+    old = D.facts_with_labels(facts, _names(spark, data_dir))
+    new = D.facts_with_labels(schema.registries, schema.names)
+    return R.changed_totals(old, new, facts.count() + _lines(spark, data_dir).count())
 
 
 def _stored(spark, data_dir):

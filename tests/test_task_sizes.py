@@ -4,7 +4,9 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from givenstats.operators import reconcile as R
 from givenstats.operators.reconcile import KEY
+from givenstats.plans import jobs
 from givenstats.sources import feed_lines as FL
 from givenstats.sources.archives import read_delivery_lines
 from givenstats.streaming import residuals
@@ -59,3 +61,19 @@ def test_a_first_arrival_is_dealt_out_by_key_once(spark):
     explained = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(after._jdf.queryExecution(), "simple")
     assert explained.count("Exchange") == 1
     assert [(r.state_sum, r.new_residual) for r in after.collect()] == [(55, 0)]
+
+
+def test_stored_and_fresh_facts_are_summed_once_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(R, "FACTS_PER_TASK", 1000)
+    changed = jobs.refresh_diff(spark, small_dir)
+    n_facts = sum(spark.read.parquet(f"{small_dir}/{table}.parquet").count() for table in ("registry_facts", "feed_lines"))
+    assert changed.rdd.getNumPartitions() == n_facts // 1000 + 1
+    explained = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(changed._jdf.queryExecution(), "simple")
+    assert "FullOuter" not in explained and explained.index("partial_sum(old_total") < explained.index("REPARTITION_BY_NUM")
+
+
+def test_totals_without_a_state_are_compared_too(spark):
+    columns = "nm_label string, sex_code string, yob int, st_abbr string, total bigint"
+    old = spark.createDataFrame([("Ada", "F", 2001, None, 5), ("Ada", "F", 2001, "OH", 7), ("Bo", "M", 2001, None, 6)], columns)
+    new = spark.createDataFrame([("Ada", "F", 2001, None, 2), ("Ada", "F", 2001, None, 3), ("Ada", "F", 2001, "OH", 8), ("Cy", "M", 2001, None, 9)], columns)
+    assert {tuple(r) for r in R.changed_totals(old, new, 7).collect()} == {("Ada", "F", 2001, "OH", 7, 8), ("Bo", "M", 2001, None, 6, None), ("Cy", "M", 2001, None, None, 9)}
